@@ -90,6 +90,31 @@ def duck_rows(con, sql, columns):
     return Counter(tuple(_norm(row[i]) for i in idx) for row in rel.fetchall())
 
 
+def _close(a, b):
+    if len(a) != len(b):
+        return False
+    for x, y in zip(a, b):
+        if isinstance(x, float) and isinstance(y, float):
+            if abs(x - y) > 2e-6 * max(1.0, abs(x)):
+                return False
+        elif x != y:
+            return False
+    return True
+
+
+def _pair_close(missing: Counter, extra: Counter) -> None:
+    """Cancel rows that differ only in the last digit of a rounded double."""
+    for row in list(missing):
+        for other in list(extra):
+            if missing[row] and extra[other] and _close(row, other):
+                n = min(missing[row], extra[other])
+                missing[row] -= n
+                extra[other] -= n
+    for c in (missing, extra):
+        for k in [k for k, v in c.items() if v <= 0]:
+            del c[k]
+
+
 def assert_same(df, con, sql, columns=None):
     """Spark result equals the SQL result as a multiset (doubles to 6 places)."""
     columns = columns or df.columns
@@ -97,6 +122,7 @@ def assert_same(df, con, sql, columns=None):
     want = duck_rows(con, sql, columns)
     missing = want - got
     extra = got - want
+    _pair_close(missing, extra)
     assert not missing and not extra, (
         f"{sum(missing.values())} rows missing, e.g. {list(missing)[:3]}; "
         f"{sum(extra.values())} extra, e.g. {list(extra)[:3]}")
