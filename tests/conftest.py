@@ -13,6 +13,11 @@ import pytest
 
 from signalscope.session import local_session
 
+# Python workers import test-defined clients and the package by module name.
+_HERE = os.path.dirname(os.path.abspath(__file__))
+os.environ["PYTHONPATH"] = os.pathsep.join(
+    [_HERE, os.path.dirname(_HERE)] + [p for p in os.environ.get("PYTHONPATH", "").split(os.pathsep) if p])
+
 TABLES = ["companies", "workbooks", "signal_rows", "mailbox", "articles", "query_replies",
           "model_responses", "news_digests", "run_ledger", "prompt_files", "tone_lexicon"]
 
