@@ -24,17 +24,22 @@ class NewsContext:
 
 
 def queried_rows(spark: SparkSession, root: str, mode: str = "default",
-                 limit: int | None = None) -> DataFrame:
-    """Selected signal rows with ``search_query`` and ``source``."""
+                 limit: int | None = None, snapshots: DataFrame | None = None) -> DataFrame:
+    """Selected signal rows with ``search_query`` and ``source``.
+
+    ``snapshots`` (a table with ``snapshot_id``) restricts the run to those workbooks.
+    """
     rows, wb = load_signals(spark, root)
+    if snapshots is not None:
+        rows = rows.join(snapshots.select("snapshot_id").distinct(), "snapshot_id", "left_semi")
     selected = sel.selected_rows(rows, wb, mode=mode, limit=limit)
     parsed = qry.parse_query_replies(read_table(spark, root, "query_replies"))
     return qry.attach_queries(selected, qry.query_lookup(parsed))
 
 
 def news_context(spark: SparkSession, root: str, mode: str = "default",
-                 limit: int | None = None) -> NewsContext:
-    queried = queried_rows(spark, root, mode, limit)
+                 limit: int | None = None, snapshots: DataFrame | None = None) -> NewsContext:
+    queried = queried_rows(spark, root, mode, limit, snapshots)
     articles = read_table(spark, root, "articles")
     matches = news.query_matches(queried, articles, days_back=7, lang="en")
     return NewsContext(queried, articles, matches, news.top_query_matches(matches, k=5))

@@ -151,6 +151,10 @@ def document_archive(spark: SparkSession, root: str) -> DataFrame:
     return archive_documents(spark, documents(spark, root), new_job_dir(spark, "documents"))
 
 
+LEDGER_SCHEMA = ("snapshot_id string, run_id string, input_filename string, output_filename string, "
+                 "word_count bigint, flesch_kincaid_grade double, cosine_relevance double, "
+                 "relevance_keywords_found bigint, created_at timestamp_ntz")
+
 LEDGER_COLUMNS = ["snapshot_id", "run_id", "input_filename", "output_filename", "word_count",
                   "flesch_kincaid_grade", "cosine_relevance", "relevance_keywords_found",
                   "created_at"]
@@ -219,16 +223,17 @@ def analysis_sections(spark: SparkSession, root: str, ctx: NewsContext) -> DataF
 
 def run_reports(spark: SparkSession, root: str, out_dir: str, mode: str = "default",
                 limit: int | None = None, client_factory: Callable[[], object] | None = None,
-                primer: str = "") -> DataFrame:
+                primer: str = "", snapshots: DataFrame | None = None) -> DataFrame:
     """Daily batch over every workbook: selection, queries, news, digest, sections,
     report, metrics and ledger.
 
     Digests and reports are written to ``out_dir/documents`` (by as_of and
     snapshot), model answers to ``out_dir/answers`` before use, and one ledger row
     per report is appended to ``out_dir/ledger``; rerunning replaces documents and
-    adds no ledger rows.  Returns one status row per workbook.
+    adds no ledger rows.  ``snapshots`` restricts the run to those workbooks.
+    Returns one status row per workbook.
     """
-    ctx = news_context(spark, root, mode, limit)
+    ctx = news_context(spark, root, mode, limit, snapshots)
     days = snapshot_days(read_table(spark, root, "signal_rows"))
     if client_factory is None:
         sections = analysis_sections(spark, root, ctx)

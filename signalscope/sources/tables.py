@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,3 +34,21 @@ def collect_bounded(df: DataFrame, max_rows: int) -> list | None:
     if len(rows) > max_rows:
         return None
     return rows
+
+
+def stream_table(spark: SparkSession, root: str, name: str,
+                 max_files_per_trigger: int | None = None) -> DataFrame:
+    """The table ``{root}/{name}.parquet`` read as a stream of its files.
+
+    A table stored as a folder of files streams that folder; a table stored as one
+    file streams the root folder filtered to that file name.  The schema is taken
+    from the table itself.
+    """
+    path = f"{root.rstrip('/')}/{name}.parquet"
+    reader = spark.readStream.schema(spark.read.parquet(path).schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    local = path[5:] if path.startswith("file:") else path
+    if "://" not in local and os.path.isfile(local):
+        return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root)
+    return reader.parquet(path)
