@@ -11,6 +11,7 @@ from signalscope.operators import news
 from signalscope.operators import queries as qry
 from signalscope.operators import selection as sel
 from signalscope.plans.selection import load_signals
+from signalscope.session import state_dir
 from signalscope.sources.tables import read_table
 
 
@@ -38,11 +39,26 @@ def queried_rows(spark: SparkSession, root: str, mode: str = "default",
 
 
 def news_context(spark: SparkSession, root: str, mode: str = "default",
-                 limit: int | None = None, snapshots: DataFrame | None = None) -> NewsContext:
-    queried = queried_rows(spark, root, mode, limit, snapshots)
+                 limit: int | None = None, snapshots: DataFrame | None = None,
+                 materialize: bool = False) -> NewsContext:
+    """Selected rows with queries, and their matches.
+
+    The selected rows feed the query vocabulary, the date filter, the term join and
+    the final fan-out to rows, so they are checkpointed once (to the shared
+    checkpoint folder) instead of being recomputed for each use.  ``materialize``
+    also checkpoints the matches and top matches, for jobs that reuse them many
+    times.
+    """
+    state_dir(spark)
+    queried = queried_rows(spark, root, mode, limit, snapshots).checkpoint()
     articles = read_table(spark, root, "articles")
     matches = news.query_matches(queried, articles, days_back=7, lang="en")
-    return NewsContext(queried, articles, matches, news.top_query_matches(matches, k=5))
+    if materialize:
+        matches = matches.checkpoint()
+    top = news.top_query_matches(matches, k=5)
+    if materialize:
+        top = top.checkpoint()
+    return NewsContext(queried, articles, matches, top)
 
 
 def parsed_replies(spark: SparkSession, root: str) -> DataFrame:

@@ -205,7 +205,7 @@ ANALYSIS_SECTIONS = [
 
 def analysis_sections(spark: SparkSession, root: str, ctx: NewsContext) -> DataFrame:
     """The five report sections computed from the signals and news, without a model."""
-    aligned, query_tags = aligned_rows(spark, root, ctx)
+    aligned, query_tags = aligned_rows(spark, root, ctx, materialize=True)
     tables = {
         1: an.sector_pressure(aligned, read_table(spark, root, "companies"), query_tags),
         2: an.risk_scores(aligned),
@@ -233,7 +233,7 @@ def run_reports(spark: SparkSession, root: str, out_dir: str, mode: str = "defau
     adds no ledger rows.  ``snapshots`` restricts the run to those workbooks.
     Returns one status row per workbook.
     """
-    ctx = news_context(spark, root, mode, limit, snapshots)
+    ctx = news_context(spark, root, mode, limit, snapshots, materialize=True)
     days = snapshot_days(read_table(spark, root, "signal_rows"))
     if client_factory is None:
         sections = analysis_sections(spark, root, ctx)
