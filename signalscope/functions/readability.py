@@ -8,8 +8,8 @@ Counting rules:
 * sentences are the pieces of the text between '.', '!' and '?' that hold at least
   three such words; S = max(1, their number);
 * a word's syllables are the runs of a, e, i, o, u, y in its lower-cased ASCII
-  letters, less one when those letters end in a consonant other than 'l' followed
-  by 'e', and at least 1; Y is the total;
+  letters, less one when those letters end in 'e' after a letter other than a, e,
+  i, o, u and l, and at least 1; Y is the total;
 * grade = 0.39 * W / S + 11.8 * Y / W - 15.59, and 0.0 without words.
 """
 
@@ -19,40 +19,61 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 TOKEN = r"(?U)[^\s\x1c-\x1f]+"
-WORDLIKE = r"[\p{L}\p{Nd}]"
 
 
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def tokens(text) -> Column:
-    return F.regexp_extract_all(F.coalesce(_col(text), F.lit("")), F.lit(TOKEN), 0)
-
-
 def word_count(text) -> Column:
     """Number of white-space separated tokens; 0 for null or empty text."""
     return F.coalesce(F.regexp_count(_col(text), F.lit(TOKEN)), F.lit(0)).cast("bigint")
 
 
-def _words(text) -> Column:
-    return F.filter(tokens(text), lambda w: w.rlike(WORDLIKE))
+# A white-space separated token holding a letter or digit (a word, for the grade).
+WORD = r"(?U)[^\s\x1c-\x1f]*[\p{L}\p{Nd}][^\s\x1c-\x1f]*"
+_CONSONANT = "[b-df-hj-np-tv-xz]"
+_CONSONANT_NOT_L = "[b-df-hj-kmnp-tv-xz]"
+_SILENT_E_BEFORE = "[b-df-hj-kmnp-tv-z]"
+_END = r"(?=[\s\x1c-\x1f]|$)"
+_START = r"(?<![a-z])"
+
+
+def _letter_tokens(text) -> Column:
+    """The text lower-cased with everything but a-z and white space removed: each
+    token becomes the ASCII letters of the corresponding word."""
+    return F.regexp_replace(F.lower(F.coalesce(_col(text), F.lit(""))),
+                            r"(?U)[^a-z\s\x1c-\x1f]", "")
+
 
+def syllable_total(text) -> Column:
+    """Sum over words of max(1, vowel runs - silent e), computed with four regex counts.
 
-def syllables(word: Column) -> Column:
-    letters = F.regexp_replace(F.lower(word), "[^a-z]", "")
+    Per word, ``runs - e`` is never negative, so max(1, runs - e) equals
+    ``runs - e + [runs - e == 0]``; a zero happens for letter-tokens made only of
+    consonants and for those whose single vowel run ends in a silent 'e' (a
+    consonant other than 'l' before it, or a 'y' inside the run).  Words
+    without ASCII letters count 1 each.  Summing these terms over the text gives the
+    same total as evaluating every word, without per-word expressions.
+    """
+    letters = _letter_tokens(text)
     runs = F.regexp_count(letters, F.lit("[aeiouy]+"))
-    silent_e = letters.rlike("[b-df-hj-kmnp-tv-z]e$").cast("int")
-    return F.greatest(runs - silent_e, F.lit(1))
+    silent = F.regexp_count(letters, F.lit(f"(?U){_SILENT_E_BEFORE}e{_END}"))
+    no_vowel = F.regexp_count(letters, F.lit(f"(?U){_START}{_CONSONANT}+{_END}"))
+    only_silent = F.regexp_count(letters, F.lit(
+        f"(?U){_START}(?:{_CONSONANT}*{_CONSONANT_NOT_L}e|{_CONSONANT}*[aeiouy]*ye){_END}"))
+    letter_words = F.regexp_count(letters, F.lit("[a-z]+"))
+    words = F.regexp_count(F.coalesce(_col(text), F.lit("")), F.lit(WORD))
+    return runs - silent + no_vowel + only_silent + (words - letter_words)
 
 
 def reading_grade(text) -> Column:
     """Flesch-Kincaid grade level of the text (see module notes)."""
-    words = _words(text)
-    n_words = F.size(words)
-    pieces = F.split(F.coalesce(_col(text), F.lit("")), "[.!?]")
+    body = F.coalesce(_col(text), F.lit(""))
+    n_words = F.regexp_count(body, F.lit(WORD))
+    pieces = F.split(body, "[.!?]")
     sentences = F.greatest(
-        F.size(F.filter(pieces, lambda p: F.size(_words(p)) >= 3)), F.lit(1))
-    total = F.aggregate(F.transform(words, syllables), F.lit(0), lambda acc, s: acc + s)
+        F.size(F.filter(pieces, lambda p: F.regexp_count(p, F.lit(WORD)) >= 3)), F.lit(1))
+    total = syllable_total(text)
     grade = 0.39 * n_words / sentences + 11.8 * total / n_words - 15.59
     return F.when(n_words == 0, F.lit(0.0)).otherwise(grade).cast("double")

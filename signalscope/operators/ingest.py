@@ -36,9 +36,7 @@ def conform_signals(signal_rows: DataFrame, workbooks: DataFrame) -> DataFrame:
     ``'missing symbol'`` for rows without a symbol.
     """
     whole = Window.partitionBy("snapshot_id")
-    rows = (signal_rows.select(*SIGNAL_COLUMNS)
-            .repartition("snapshot_id")
-            .dropDuplicates(["snapshot_id", "row_no"]))
+    rows = signal_rows.select(*SIGNAL_COLUMNS).distinct()
     conformed = (conform_values(rows)
                  .withColumn("as_of", F.to_date(F.max("reversal_date").over(whole)))
                  .join(workbooks.select("snapshot_id", "feed"), "snapshot_id", "left"))
@@ -64,11 +62,7 @@ def header_lists(workbooks: DataFrame) -> DataFrame:
 def signal_quality(signal_rows: DataFrame) -> DataFrame:
     """Per workbook: repeated loads and counts of unusable or suspicious values."""
     per_row = (signal_rows.select(*SIGNAL_COLUMNS)
-               .repartition("snapshot_id")
-               .groupBy("snapshot_id", "row_no")
-               .agg(F.count("*").alias("copies"),
-                    *[F.first(c).alias(c) for c in ["symbol", "reversal_date", "direction",
-                                                    "expected_magnitude_pct", "hr1_value"]]))
+               .groupBy(*SIGNAL_COLUMNS).agg(F.count("*").alias("copies")))
     sym = strip_ws("symbol")
     mag = F.col("expected_magnitude_pct")
 
@@ -97,9 +91,7 @@ def workbook_profile(signal_rows: DataFrame, workbooks: DataFrame) -> DataFrame:
         ok = v.isNotNull() & ~F.isnan(v) if c in DOUBLE_COLUMNS else v.isNotNull()
         return F.count_if(ok).cast("bigint").alias(c)
 
-    rows = (signal_rows.select(*SIGNAL_COLUMNS)
-            .repartition("snapshot_id")
-            .dropDuplicates(["snapshot_id", "row_no"]))
+    rows = signal_rows.select(*SIGNAL_COLUMNS).distinct()
     counts = rows.groupBy("snapshot_id").agg(
         F.count("*").cast("bigint").alias("rows"), *[filled(c) for c in columns])
     headers = workbooks.select("snapshot_id", F.posexplode("headers").alias("p", "header"))

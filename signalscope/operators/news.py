@@ -5,11 +5,11 @@ snapshot's signal day, and contains every query term in its title or body.  Work
 done once per distinct ``(search_query, as_of)``, not per signal row, because the
 same company recurs across workbooks (one symbol holds about a tenth of all rows).
 
-The join is an inverted index: article terms are exploded, cut down to the query
-vocabulary, counted per (article, day, term), and joined to query terms on
-``(term, day)``.  Keying on the day as well as the term spreads a common term over
-the dates it occurs on and turns the date window into an equi-join, so no
-nested-loop or range join is needed.
+The join is an inverted index: article tokens are exploded and joined to the query
+terms on ``(term, day)``, each query term being listed for the eight days of its
+window.  Keying on the day as well as the term spreads a common term over the dates
+it occurs on and turns the date window into an equi-join, so no nested-loop or
+range join is needed.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from signalscope.functions.text import terms
+from signalscope.sources.tables import bounded_broadcast, broadcast_if_small
 
 QUERY_KEY = ["search_query", "as_of"]
 MATCH_COLUMNS = ["search_query", "as_of", "article_id", "score", "published_at"]
@@ -38,40 +39,49 @@ def candidate_articles(articles: DataFrame, days: DataFrame, lang: str = "en") -
             .join(days, "day", "left_semi"))
 
 
-def postings(articles: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """(article_id, day, published_at, term, title_tf, body_tf) for vocabulary terms.
+def weighted_tokens(articles: DataFrame) -> DataFrame:
+    """(article_id, day, published_at, term, w): every title token (w = 3) and body
+    token (w = 1), exploded where the article is read."""
+    def tagged(column, weight):
+        return F.transform(terms(column), lambda t: F.struct(t.alias("term"), F.lit(weight).alias("w")))
 
-    Title and body tokens are exploded where the article is read, filtered against
-    the query vocabulary, and counted with a map-side combined aggregate.
-    """
-    tokens = articles.select(
-        "article_id", "day", "published_at",
-        F.explode(F.concat(
-            F.transform(terms("title"), lambda t: F.struct(t.alias("term"), F.lit(1).alias("t"))),
-            F.transform(terms("body"), lambda t: F.struct(t.alias("term"), F.lit(0).alias("t"))),
-        )).alias("tok"))
-    tokens = tokens.select("article_id", "day", "published_at", "tok.term", "tok.t")
-    tokens = tokens.join(vocabulary, "term", "left_semi")
-    return (tokens.groupBy("article_id", "day", "published_at", "term")
-            .agg(F.sum("t").alias("title_tf"), F.sum(1 - F.col("t")).alias("body_tf")))
+    return (articles.select("article_id", "day", "published_at",
+                            F.explode(F.concat(tagged("title", 3), tagged("body", 1))).alias("tok"))
+            .select("article_id", "day", "published_at", "tok.term", "tok.w"))
+
+
+# Largest (query term, day) table broadcast to the article tokens, and largest query
+# vocabulary and day list used as broadcast filters.
+MAX_BROADCAST_QUERY_DAYS = 2_000_000
+MAX_BROADCAST_VOCABULARY = 5_000_000
+MAX_BROADCAST_DAYS = 100_000
 
 
 def query_matches(queried: DataFrame, articles: DataFrame, days_back: int = 7,
                   lang: str = "en") -> DataFrame:
     """Per distinct (search_query, as_of): every matching article with its score.
 
-    score = sum over distinct query terms of 3 * title count + body count.
+    score = sum over distinct query terms of 3 * title count + body count, which is
+    the sum of token weights (3 in the title, 1 in the body) over matching tokens.
+    When the (query term, day) table is proven small it is broadcast, so article
+    tokens are filtered and matched where they are read and only candidate
+    (query, article) pairs are shuffled, after a map-side partial aggregate.
+    Otherwise tokens are first cut to the query vocabulary and joined on
+    (term, day) with a shuffle.
     """
     q = query_terms(queried)
     q_days = (q.select(*QUERY_KEY, "n_terms", F.explode("terms").alias("term"))
               .withColumn("day", F.explode(F.sequence(F.date_sub("as_of", days_back), F.col("as_of")))))
-    vocabulary = q_days.select("term").distinct()
-    days = q_days.select("day").distinct()
-    posts = postings(candidate_articles(articles, days, lang), vocabulary)
-    hits = q_days.join(posts, ["term", "day"])
+    days = bounded_broadcast(q_days.select("day").distinct(), MAX_BROADCAST_DAYS)
+    tokens = weighted_tokens(candidate_articles(articles, days, lang))
+    q_side, small = broadcast_if_small(q_days, MAX_BROADCAST_QUERY_DAYS)
+    if not small:
+        vocabulary = bounded_broadcast(q_days.select("term").distinct(), MAX_BROADCAST_VOCABULARY)
+        tokens = tokens.join(vocabulary, "term", "left_semi")
+    hits = tokens.join(q_side, ["term", "day"])
     grouped = hits.groupBy(*QUERY_KEY, "article_id", "published_at").agg(
-        F.count("*").alias("matched"), F.max("n_terms").alias("n_terms"),
-        F.sum(3 * F.col("title_tf") + F.col("body_tf")).cast("bigint").alias("score"))
+        F.size(F.collect_set("term")).alias("matched"), F.max("n_terms").alias("n_terms"),
+        F.sum("w").cast("bigint").alias("score"))
     return grouped.filter(F.col("matched") == F.col("n_terms")).select(*MATCH_COLUMNS)
 
 

@@ -1,10 +1,12 @@
 """Signal selection: each workbook's newest-date rows, big movers and limits.
 
-A workbook (``snapshot_id``) is one spreadsheet, so its rows are bounded by the sheet
-format's row limit (1,048,576 rows, twice that when a file was loaded twice).  That
-bound is what makes per-snapshot windows safe: the rows are hash-partitioned by
-``snapshot_id`` once, and deduplication, the newest-date test, ranks and top-k
-limits all run on that one partitioning without further shuffles of the rows.
+A workbook (``snapshot_id``) is one spreadsheet, so its distinct rows are bounded by
+the sheet format's row limit (1,048,576 rows).  That bound is what makes
+per-snapshot windows safe.  Repeated loads are not bounded (a workbook may have been
+loaded any number of times), so copies are removed first, keyed by
+``(snapshot_id, row_no)`` with a map-side partial aggregate, before the rows are
+clustered by snapshot; the newest-date test, ranks and top-k limits then share that
+one clustering.
 """
 
 from __future__ import annotations
@@ -76,13 +78,12 @@ def header_flags(workbooks: DataFrame) -> DataFrame:
 def distinct_signals(signal_rows: DataFrame) -> DataFrame:
     """Rows repeated in full count once.
 
-    Rows equal in ``(snapshot_id, row_no)`` are copies, so deduplicating on that key
-    is the same as a full-row distinct.  The rows are first clustered by
-    ``snapshot_id`` so that every later per-snapshot step reuses this partitioning.
+    A full-row distinct is a hash aggregate on the row's values: copies inside a task
+    are dropped before the shuffle, and the shuffle spreads a much-copied workbook
+    over all tasks.  (Rows equal in ``(snapshot_id, row_no)`` are copies, so this
+    is also one row per key.)
     """
-    return (signal_rows.select(*SIGNAL_COLUMNS)
-            .repartition("snapshot_id")
-            .dropDuplicates(["snapshot_id", "row_no"]))
+    return signal_rows.select(*SIGNAL_COLUMNS).distinct()
 
 
 def with_snapshot_context(rows: DataFrame, workbooks: DataFrame) -> DataFrame:

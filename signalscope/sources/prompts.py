@@ -10,7 +10,7 @@ from signalscope.functions.text import strip_ws
 
 def load_prompt_files(spark: SparkSession, path: str) -> DataFrame:
     """Text files under ``path`` as (file_name, text), each file whole."""
-    return (spark.read.option("wholetext", True).text(path)
+    return (spark.read.text(path, wholetext=True)
             .select(F.element_at(F.split(F.input_file_name(), "/"), -1).alias("file_name"),
                     F.col("value").alias("text")))
 

@@ -17,15 +17,22 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """Hint a broadcast only when the table is proven small.
+def broadcast_if_small(df: DataFrame, max_rows: int) -> tuple[DataFrame, bool]:
+    """``(df with a broadcast hint, True)`` when it has at most ``max_rows`` rows,
+    else ``(df, False)`` so that the caller takes its shuffle-join path.
 
-    Counts the rows once; a larger table is returned unhinted, so Spark falls back to
-    a shuffle join (adaptive execution may still broadcast it from run-time sizes).
+    The rows are counted once (up to ``max_rows + 1``), so only a proven-small table
+    is ever broadcast.
     """
     if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+        return F.broadcast(df), True
+    return df, False
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
+    """Hint a broadcast only when the table is proven small; otherwise leave the join
+    to a shuffle (adaptive execution may still broadcast it from run-time sizes)."""
+    return broadcast_if_small(df, max_rows)[0]
 
 
 def collect_bounded(df: DataFrame, max_rows: int) -> list | None:

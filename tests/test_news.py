@@ -6,7 +6,7 @@ import datetime as dt
 
 import pytest
 
-from conftest import assert_same, data_root, duck
+from conftest import assert_same, data_root, duck, spark_rows
 from signalscope.operators import digest as dig
 from signalscope.operators import news
 from signalscope.operators import queries as qry
@@ -111,3 +111,11 @@ def test_parse_saved_digest(spark):
     assert secs == [("p", "2025-12-02", 1, "AAPL", "Apple (iPhone)", "ok", 2, None),
                     ("p", "2025-12-02", 2, "MCD", "McDonald's", "no_news", 0, None),
                     ("p", "2025-12-02", 3, "XOM", None, "error", 0, "quota (429) exceeded")]
+
+
+def test_shuffle_path_equals_broadcast_path(spark, sf001, monkeypatch):
+    ctx = jobs.news_context(spark, sf001)
+    broadcast = news.query_matches(ctx.queried, ctx.articles)
+    monkeypatch.setattr(news, "MAX_BROADCAST_QUERY_DAYS", 0)
+    shuffled = news.query_matches(ctx.queried, ctx.articles)
+    assert spark_rows(broadcast) == spark_rows(shuffled)
