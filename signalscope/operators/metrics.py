@@ -20,7 +20,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from signalscope.functions.readability import TOKEN, reading_grade, word_count
+from signalscope.functions.readability import TOKEN, with_text_stats
 from signalscope.functions.stemming import content_words, porter_stem_udf
 
 IDF_ONE_SIDED = 1.0 + math.log(1.5)
@@ -137,12 +137,11 @@ def response_metrics(reports: DataFrame, queried: DataFrame, stem: bool = True)
     r_terms = normalized_terms(reports, ["snapshot_id"], "report", stem)
     q_terms = normalized_terms(qtext, ["snapshot_id"], "query_text", stem)
     cos = cosine_relevance(r_terms, q_terms)
-    rows = reports.join(kw, "snapshot_id", "left").join(cos, "snapshot_id", "left")
+    rows = with_text_stats(reports.join(kw, "snapshot_id", "left").join(cos, "snapshot_id", "left"),
+                           "report")
     scored = F.coalesce(F.col("report_has_terms") & F.col("query_has_terms"), F.lit(False))
     return rows.select(
-        "snapshot_id",
-        word_count("report").alias("word_count"),
-        reading_grade("report").alias("grade"),
+        "snapshot_id", "word_count", "grade",
         F.when(scored, F.col("cosine_relevance")).otherwise(F.lit(0.0)).alias("cosine_relevance"),
         F.coalesce("n_keywords", F.lit(0)).cast("int").alias("n_keywords"),
         F.when(scored, keywords_found(F.col("report"), F.col("keywords"))).otherwise(F.lit(0))

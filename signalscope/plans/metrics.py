@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from signalscope.functions.readability import reading_grade, word_count
+from signalscope.functions.readability import with_text_stats
 from signalscope.operators import metrics as mt
-from signalscope.plans.news import _QUERIED, queried_rows
+from signalscope.plans.news import QUERIED_CTE, queried_rows
 from signalscope.sources.tables import read_table
 
 
@@ -18,9 +18,8 @@ def reports(spark: SparkSession, root: str) -> DataFrame:
 
 def article_text_stats(spark: SparkSession, root: str) -> DataFrame:
     """Length and reading grade of every article body."""
-    articles = read_table(spark, root, "articles")
-    return articles.select("article_id", word_count("body").alias("word_count"),
-                           reading_grade("body").alias("grade"))
+    articles = read_table(spark, root, "articles").select("article_id", "body")
+    return with_text_stats(articles, "body").select("article_id", "word_count", "grade")
 
 
 def query_text(spark: SparkSession, root: str) -> DataFrame:
@@ -83,7 +82,7 @@ FROM s
 """
 
 QUERY_TEXT_SQL = f"""
-WITH {_QUERIED}
+WITH {QUERIED_CTE}
 SELECT snapshot_id,
        array_to_string(flatten(list(list_filter([search_query, company_name, symbol],
                                                 lambda v: v IS NOT NULL AND v <> '')
@@ -91,7 +90,7 @@ SELECT snapshot_id,
 FROM queried GROUP BY snapshot_id
 """
 
-_KEYWORDS = f"""{_QUERIED}, vals AS (
+_KEYWORDS = f"""{QUERIED_CTE}, vals AS (
   SELECT snapshot_id, unnest(list_filter([lower(search_query), lower(company_name), lower(symbol)],
                                          lambda v: v IS NOT NULL AND v <> '')) AS v
   FROM queried

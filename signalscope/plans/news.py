@@ -126,7 +126,7 @@ def digest_sections(spark: SparkSession, root: str) -> DataFrame:
 
 # --- SQL statements of the same results ------------------------------------------
 
-_VALID_REPLIES = """
+VALID_REPLIES_CTE = """
 replies AS (
   SELECT reply_id, snapshot_id, received_at,
          regexp_replace(replace(replace(reply_text, '```json', ''), '```', ''),
@@ -149,7 +149,7 @@ replies AS (
 )"""
 
 PARSED_REPLIES_SQL = f"""
-WITH {_VALID_REPLIES}
+WITH {VALID_REPLIES_CTE}
 SELECT reply_id, snapshot_id, CAST(pos AS INTEGER) AS pos, symbol, search_query FROM parsed
 """
 
@@ -170,8 +170,8 @@ SELECT company_id, symbol, company_name,
 FROM s
 """
 
-_QUERIED = f"""
-{_VALID_REPLIES}, d AS (
+QUERIED_CTE = f"""
+{VALID_REPLIES_CTE}, d AS (
   SELECT * FROM signal_rows
   QUALIFY row_number() OVER (PARTITION BY snapshot_id, row_no) = 1
 ), m AS (
@@ -198,12 +198,12 @@ _QUERIED = f"""
 )"""
 
 SEARCH_QUERIES_SQL = f"""
-WITH {_QUERIED}
+WITH {QUERIED_CTE}
 SELECT snapshot_id, row_no, CAST(pos AS INTEGER) AS pos, symbol, search_query, source
 FROM queried
 """
 
-_MATCHED = f"""{_QUERIED}, q AS (
+MATCHED_CTE = f"""{QUERIED_CTE}, q AS (
   SELECT DISTINCT search_query, as_of,
          list_distinct(regexp_extract_all(lower(search_query), '[\\p{{L}}\\p{{Nd}}]+')) AS qt
   FROM queried WHERE as_of IS NOT NULL
@@ -226,13 +226,13 @@ _MATCHED = f"""{_QUERIED}, q AS (
 )"""
 
 NEWS_MATCHES_SQL = f"""
-WITH {_MATCHED}
+WITH {MATCHED_CTE}
 SELECT r.snapshot_id, r.row_no, qm.article_id, qm.score, qm.published_at
 FROM queried r JOIN qm ON r.search_query = qm.search_query AND r.as_of = qm.as_of
 """
 
 TOP_ARTICLES_SQL = f"""
-WITH {_MATCHED}
+WITH {MATCHED_CTE}
 SELECT r.snapshot_id, r.row_no, CAST(k.rank AS INTEGER) AS rank, k.article_id, k.score,
        ar.title, ar.source_name, ar.url
 FROM queried r JOIN ranked k ON r.search_query = k.search_query AND r.as_of = k.as_of
@@ -241,7 +241,7 @@ WHERE k.rank <= 5
 """
 
 NEWS_STATUS_SQL = f"""
-WITH {_MATCHED}, c AS (SELECT search_query, as_of, count(*) AS n FROM qm GROUP BY ALL)
+WITH {MATCHED_CTE}, c AS (SELECT search_query, as_of, count(*) AS n FROM qm GROUP BY ALL)
 SELECT r.snapshot_id, r.row_no, CAST(r.pos AS INTEGER) AS pos, r.symbol, r.search_query,
        CASE WHEN coalesce(c.n, 0) > 0 THEN 'ok' ELSE 'no_news' END AS status,
        CAST(least(coalesce(c.n, 0), 5) AS INTEGER) AS n_articles
@@ -249,7 +249,7 @@ FROM queried r LEFT JOIN c ON r.search_query = c.search_query AND r.as_of = c.as
 """
 
 NEWS_COVERAGE_SQL = f"""
-WITH {_MATCHED}, c AS (SELECT search_query, as_of, count(*) AS n FROM qm GROUP BY ALL),
+WITH {MATCHED_CTE}, c AS (SELECT search_query, as_of, count(*) AS n FROM qm GROUP BY ALL),
 s AS (
   SELECT r.snapshot_id, count(*) AS rows,
          count(*) FILTER (WHERE coalesce(c.n, 0) > 0) AS ok_rows,
