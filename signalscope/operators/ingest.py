@@ -32,12 +32,13 @@ def conform_signals(signal_rows: DataFrame, workbooks: DataFrame) -> DataFrame:
     """All distinct rows conformed, with ``feed``, ``as_of`` and a quarantine reason.
 
     ``as_of`` is the day of the snapshot's newest reversal date over all its rows,
-    quarantined ones included.  ``reason`` is null for usable rows and
+    quarantined ones included.  Values are conformed before copies are dropped, so
+    already conformed rows (from an earlier load) and raw copies of them coincide.  ``reason`` is null for usable rows and
     ``'missing symbol'`` for rows without a symbol.
     """
     whole = Window.partitionBy("snapshot_id")
-    rows = signal_rows.select(*SIGNAL_COLUMNS).distinct()
-    conformed = (conform_values(rows)
+    rows = conform_values(signal_rows.select(*SIGNAL_COLUMNS)).distinct()
+    conformed = (rows
                  .withColumn("as_of", F.to_date(F.max("reversal_date").over(whole)))
                  .join(workbooks.select("snapshot_id", "feed"), "snapshot_id", "left"))
     reason = F.when(F.col("symbol").isNull() | (F.col("symbol") == ""), F.lit("missing symbol"))

@@ -126,6 +126,8 @@ def digest_sections(spark: SparkSession, root: str) -> DataFrame:
 
 # --- SQL statements of the same results ------------------------------------------
 
+# SQL block: every element of every valid query reply (fences removed, a JSON array
+# of objects holding both keys), as ``parsed``.
 VALID_REPLIES_CTE = """
 replies AS (
   SELECT reply_id, snapshot_id, received_at,
@@ -170,6 +172,7 @@ SELECT company_id, symbol, company_name,
 FROM s
 """
 
+# SQL block: the default selection with each row's search query, as ``queried``.
 QUERIED_CTE = f"""
 {VALID_REPLIES_CTE}, d AS (
   SELECT * FROM signal_rows
@@ -203,6 +206,8 @@ SELECT snapshot_id, row_no, CAST(pos AS INTEGER) AS pos, symbol, search_query, s
 FROM queried
 """
 
+# SQL block: matches per distinct (search_query, as_of) as ``qm`` and ranked as
+# ``ranked``.
 MATCHED_CTE = f"""{QUERIED_CTE}, q AS (
   SELECT DISTINCT search_query, as_of,
          list_distinct(regexp_extract_all(lower(search_query), '[\\p{{L}}\\p{{Nd}}]+')) AS qt

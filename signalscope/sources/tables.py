@@ -36,7 +36,7 @@ def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
 
 
 def collect_bounded(df: DataFrame, max_rows: int) -> list | None:
-    """Rows of a small reference table for use as a literal, or None when too big."""
+    """Rows of a small dimension table for use as a literal, or None when too big."""
     rows = df.limit(max_rows + 1).collect()
     if len(rows) > max_rows:
         return None

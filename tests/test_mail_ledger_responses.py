@@ -39,6 +39,8 @@ def _msg(mid, when, subject, labels, parts):
 
 
 def test_attachment_rules_and_names(spark):
+    # made-up messages: repeated fetch, upper-case extension, read mail, no subject,
+    # unnamed spreadsheet part and a CSV named like a workbook
     t0 = dt.datetime(2025, 1, 2, 9, 30, 5)
     x = mail.XLSX_TYPE
     rows = [

@@ -63,6 +63,7 @@ def test_matching_rules(spark):
         [("s", 1, 1, "AAA", "Acme Rockets", dt.date(2025, 1, 10)),
          ("s", 2, 2, "BBB", "", dt.date(2025, 1, 10))],
         "snapshot_id string, row_no bigint, pos int, symbol string, search_query string, as_of date")
+    # made-up articles around one query's window
     arts = spark.createDataFrame([
         (1, "Acme rockets soar", "ACME again", "en", dt.datetime(2025, 1, 3, 9)),   # first day
         (2, "Acme news", "more rockets", "en", dt.datetime(2025, 1, 10, 23)),       # last day
