@@ -57,21 +57,50 @@ MAX_BROADCAST_VOCABULARY = 5_000_000
 MAX_BROADCAST_DAYS = 100_000
 
 
+def _bit(position):
+    """2 ** position as a long, for 0 <= position <= 62."""
+    return F.pow(F.lit(2.0), position).cast("long")
+
+
+def _term_masks(n_blocks: int):
+    """Per 63-term block of a query, the bit-or of the matched term positions."""
+    idx = F.col("ti")
+    return [F.bit_or(F.when(F.floor(idx / 63) == k, _bit(idx % 63))
+                     .otherwise(F.lit(0).cast("long"))).alias(f"mask{k}")
+            for k in range(n_blocks)]
+
+
+def _all_terms(n_blocks: int):
+    """True when every block's mask has one bit per query term of that block."""
+    n = F.col("n_terms")
+    cond = F.lit(True)
+    for k in range(n_blocks):
+        in_block = F.least(F.greatest(n - 63 * k, F.lit(0)), F.lit(63))
+        full = F.when(in_block == 63, F.lit(2 ** 63 - 1).cast("long")) \
+            .otherwise(_bit(F.least(in_block, F.lit(62))) - 1)
+        cond = cond & (F.col(f"mask{k}") == full)
+    return cond
+
+
 def query_matches(queried: DataFrame, articles: DataFrame, days_back: int = 7,
                   lang: str = "en") -> DataFrame:
     """Per distinct (search_query, as_of): every matching article with its score.
 
     score = sum over distinct query terms of 3 * title count + body count, which is
     the sum of token weights (3 in the title, 1 in the body) over matching tokens.
+    Which terms an article holds is tracked as bit masks of the terms' positions in
+    the query (one long per 63 terms), so the per-(query, article) aggregate is a
+    plain hash aggregate that combines map-side.
     When the (query term, day) table is proven small it is broadcast, so article
     tokens are filtered and matched where they are read and only candidate
-    (query, article) pairs are shuffled, after a map-side partial aggregate.
-    Otherwise tokens are first cut to the query vocabulary and joined on
-    (term, day) with a shuffle.
+    (query, article) pairs are shuffled.  Otherwise tokens are first cut to the
+    query vocabulary and joined on (term, day) with a shuffle.
     """
     q = query_terms(queried)
-    q_days = (q.select(*QUERY_KEY, "n_terms", F.explode("terms").alias("term"))
+    q_days = (q.select(*QUERY_KEY, "n_terms", F.posexplode("terms").alias("ti", "term"))
               .withColumn("day", F.explode(F.sequence(F.date_sub("as_of", days_back), F.col("as_of")))))
+    longest = q.agg(F.max("n_terms")).first()[0] or 1
+    n_blocks = (longest + 62) // 63
     days = bounded_broadcast(q_days.select("day").distinct(), MAX_BROADCAST_DAYS)
     tokens = weighted_tokens(candidate_articles(articles, days, lang))
     q_side, small = broadcast_if_small(q_days, MAX_BROADCAST_QUERY_DAYS)
@@ -80,9 +109,9 @@ def query_matches(queried: DataFrame, articles: DataFrame, days_back: int = 7,
         tokens = tokens.join(vocabulary, "term", "left_semi")
     hits = tokens.join(q_side, ["term", "day"])
     grouped = hits.groupBy(*QUERY_KEY, "article_id", "published_at").agg(
-        F.size(F.collect_set("term")).alias("matched"), F.max("n_terms").alias("n_terms"),
-        F.sum("w").cast("bigint").alias("score"))
-    return grouped.filter(F.col("matched") == F.col("n_terms")).select(*MATCH_COLUMNS)
+        F.max("n_terms").alias("n_terms"), F.sum("w").cast("bigint").alias("score"),
+        *_term_masks(n_blocks))
+    return grouped.filter(_all_terms(n_blocks)).select(*MATCH_COLUMNS)
 
 
 def top_query_matches(matches: DataFrame, k: int = 5) -> DataFrame:

@@ -120,3 +120,17 @@ def test_shuffle_path_equals_broadcast_path(spark, sf001, monkeypatch):
     monkeypatch.setattr(news, "MAX_BROADCAST_QUERY_DAYS", 0)
     shuffled = news.query_matches(ctx.queried, ctx.articles)
     assert spark_rows(broadcast) == spark_rows(shuffled)
+
+
+def test_long_query_needs_every_term(spark):
+    words = [f"w{i}" for i in range(70)]
+    queried = spark.createDataFrame(
+        [("s", 1, 1, "LONG", " ".join(words), dt.date(2025, 1, 10))],
+        "snapshot_id string, row_no bigint, pos int, symbol string, search_query string, as_of date")
+    arts = spark.createDataFrame([
+        (1, None, " ".join(words), "en", dt.datetime(2025, 1, 9)),
+        (2, None, " ".join(words[:-1]), "en", dt.datetime(2025, 1, 9)),
+        (3, None, " ".join(words[1:] + words[:1] * 2), "en", dt.datetime(2025, 1, 9)),
+    ], "article_id bigint, title string, body string, lang string, published_at timestamp_ntz")
+    got = {r.article_id: r.score for r in news.query_matches(queried, arts).collect()}
+    assert got == {1: 70, 3: 71}
