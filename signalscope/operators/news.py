@@ -18,7 +18,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from signalscope.functions.text import terms
-from signalscope.sources.tables import bounded_broadcast, broadcast_if_small
 
 QUERY_KEY = ["search_query", "as_of"]
 MATCH_COLUMNS = ["search_query", "as_of", "article_id", "score", "published_at"]
@@ -97,15 +96,27 @@ def query_matches(queried: DataFrame, articles: DataFrame, days_back: int = 7,
     query vocabulary and joined on (term, day) with a shuffle.
     """
     q = query_terms(queried)
+    span = days_back + 1
+    # One pass over the distinct queries proves the sizes of everything broadcast:
+    # at most span days per signal day, and the vocabulary and the (term, day) table
+    # are bounded by the total number of query terms.
+    stats = q.agg(F.count_distinct("as_of").alias("as_ofs"), F.sum("n_terms").alias("terms"),
+                  F.max("n_terms").alias("longest")).first()
+    as_ofs, total_terms, longest = stats["as_ofs"] or 0, stats["terms"] or 0, stats["longest"] or 1
+    n_blocks = (longest + 62) // 63
     q_days = (q.select(*QUERY_KEY, "n_terms", F.posexplode("terms").alias("ti", "term"))
               .withColumn("day", F.explode(F.sequence(F.date_sub("as_of", days_back), F.col("as_of")))))
-    longest = q.agg(F.max("n_terms")).first()[0] or 1
-    n_blocks = (longest + 62) // 63
-    days = bounded_broadcast(q_days.select("day").distinct(), MAX_BROADCAST_DAYS)
+    days = q_days.select("day").distinct()
+    if as_ofs * span <= MAX_BROADCAST_DAYS:
+        days = F.broadcast(days)
     tokens = weighted_tokens(candidate_articles(articles, days, lang))
-    q_side, small = broadcast_if_small(q_days, MAX_BROADCAST_QUERY_DAYS)
-    if not small:
-        vocabulary = bounded_broadcast(q_days.select("term").distinct(), MAX_BROADCAST_VOCABULARY)
+    if total_terms * span <= MAX_BROADCAST_QUERY_DAYS:
+        q_side = F.broadcast(q_days)
+    else:
+        q_side = q_days
+        vocabulary = q_days.select("term").distinct()
+        if total_terms <= MAX_BROADCAST_VOCABULARY:
+            vocabulary = F.broadcast(vocabulary)
         tokens = tokens.join(vocabulary, "term", "left_semi")
     hits = tokens.join(q_side, ["term", "day"])
     grouped = hits.groupBy(*QUERY_KEY, "article_id", "published_at").agg(

@@ -43,11 +43,11 @@ def news_context(spark: SparkSession, root: str, mode: str = "default",
                  materialize: bool = False) -> NewsContext:
     """Selected rows with queries, and their matches.
 
-    The selected rows feed the query vocabulary, the date filter, the term join and
-    the final fan-out to rows, so they are checkpointed once (to the shared
-    checkpoint folder) instead of being recomputed for each use.  ``materialize``
-    also checkpoints the matches and top matches, for jobs that reuse them many
-    times.
+    The selected rows feed the size check of the query-term table, the broadcast
+    side of the term join and the fan-out of matches to rows, so they are
+    checkpointed once (to the shared checkpoint folder) rather than recomputed for
+    each use.  ``materialize`` also checkpoints the matches and top matches, for
+    jobs that reuse them many times.
     """
     state_dir(spark)
     queried = queried_rows(spark, root, mode, limit, snapshots).checkpoint()
