@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from signalscope.functions.text import norm_direction, norm_symbol, strip_ws
 from signalscope.operators import selection as sel
+from signalscope.sources.tables import bounded_broadcast
 
 
 def snapshot_days(signal_rows: DataFrame) -> DataFrame:
@@ -106,3 +107,28 @@ def symbol_history(signal_rows: DataFrame) -> DataFrame:
                 F.count_if(F.col("dir") == "up").alias("up_rows"),
                 F.avg("mag").alias("avg_magnitude"),
                 F.mode("name", deterministic=True).alias("company_name")))
+
+
+def sector_history(signal_rows: DataFrame, companies: DataFrame) -> DataFrame:
+    """Per sector and month over the whole archive: signals, workbooks, down signals,
+    down pressure (summed absolute expected move of down signals) and mean move.
+
+    Rows are distinct signal rows with a date; the sector comes from the listing
+    master by exact symbol (trimmed, upper-cased), unmatched rows forming the null
+    sector.  The listing master is broadcast only after a bounded count.
+    """
+    sectors = bounded_broadcast(
+        companies.groupBy(F.col("symbol").alias("sym"))
+        .agg(F.min_by("sector", "company_id").alias("sector")), 1_000_000)
+    rows = (sel.distinct_signals(signal_rows).filter(F.col("reversal_date").isNotNull())
+            .withColumn("sym", norm_symbol("symbol"))
+            .join(sectors, "sym", "left"))
+    down = F.coalesce(norm_direction("direction") == "down", F.lit(False))
+    mag = sel.nan_to_null("expected_magnitude_pct")
+    return rows.groupBy("sector", _month().alias("month")).agg(
+        F.count("*").alias("signals"),
+        F.count_distinct("snapshot_id").alias("snapshots"),
+        F.count_if(down).alias("down_signals"),
+        F.sum(F.when(down, F.coalesce(F.abs(mag), F.lit(0.0))).otherwise(F.lit(0.0)))
+        .alias("pressure"),
+        F.avg(mag).alias("avg_magnitude"))

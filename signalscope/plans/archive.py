@@ -35,6 +35,12 @@ def symbol_history(spark: SparkSession, root: str) -> DataFrame:
     return archive.symbol_history(read_table(spark, root, "signal_rows"))
 
 
+def sector_history(spark: SparkSession, root: str) -> DataFrame:
+    """Per sector and month: signals, workbooks, down signals, down pressure, mean move."""
+    return archive.sector_history(read_table(spark, root, "signal_rows"),
+                                  read_table(spark, root, "companies"))
+
+
 _SNAPSHOT_DAYS = """
   SELECT snapshot_id, CAST(max(reversal_date) AS DATE) AS as_of
   FROM signal_rows GROUP BY snapshot_id
@@ -106,3 +112,25 @@ FROM k LEFT JOIN names ON k.sym = names.sym
 WHERE k.sym IS NOT NULL
 GROUP BY k.sym
 """
+
+SECTOR_HISTORY_SQL = """
+WITH d AS (
+  SELECT * FROM signal_rows
+  QUALIFY row_number() OVER (PARTITION BY snapshot_id, row_no) = 1
+), sec AS (
+  SELECT symbol AS sym, arg_min(sector, company_id) AS sector FROM companies GROUP BY symbol
+), r AS (
+  SELECT d.*, sec.sector,
+         coalesce(lower(regexp_replace(d.direction, '^[\\s\\x1c-\\x1f]+|[\\s\\x1c-\\x1f]+$', '', 'g')) = 'down',
+                  false) AS is_down,
+         CASE WHEN isnan(d.expected_magnitude_pct) THEN NULL ELSE d.expected_magnitude_pct END AS mag
+  FROM d LEFT JOIN sec
+    ON sec.sym = nullif(upper(regexp_replace(d.symbol, '^[\\s\\x1c-\\x1f]+|[\\s\\x1c-\\x1f]+$', '', 'g')), '')
+  WHERE d.reversal_date IS NOT NULL
+)
+SELECT sector, date_trunc('month', reversal_date)::DATE AS month, count(*) AS signals,
+       count(DISTINCT snapshot_id) AS snapshots, count(*) FILTER (WHERE is_down) AS down_signals,
+       CAST(sum(CASE WHEN is_down THEN coalesce(abs(mag), 0) ELSE 0 END) AS DOUBLE) AS pressure,
+       avg(mag) AS avg_magnitude
+FROM r GROUP BY ALL
+"""

@@ -4,6 +4,7 @@ and the daily end-to-end run."""
 from __future__ import annotations
 
 import os
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -228,9 +229,10 @@ def run_reports(spark: SparkSession, root: str, out_dir: str, mode: str = "defau
     report, metrics and ledger.
 
     Digests and reports are written to ``out_dir/documents`` (by as_of and
-    snapshot), model answers to ``out_dir/answers`` before use, and one ledger row
-    per report is appended to ``out_dir/ledger``; rerunning replaces documents and
-    adds no ledger rows.  ``snapshots`` restricts the run to those workbooks.
+    snapshot), model answers to a new folder under ``out_dir/answers`` before use
+    (later steps read the stored answers instead of calling the model again), and
+    one ledger row per report is appended to ``out_dir/ledger``; rerunning replaces
+    documents and adds no ledger rows.  ``snapshots`` restricts the run to those workbooks.
     Returns one status row per workbook.
     """
     ctx = news_context(spark, root, mode, limit, snapshots, materialize=True)
@@ -240,8 +242,8 @@ def run_reports(spark: SparkSession, root: str, out_dir: str, mode: str = "defau
     else:
         prompts = report_prompts(spark, root)
         answers = gen.generate(requests_for(ctx, prompts, primer), client_factory)
-        answers_path = os.path.join(out_dir, "answers")
-        answers.write.mode("overwrite").parquet(answers_path)
+        answers_path = os.path.join(out_dir, "answers", f"run-{uuid.uuid4().hex}")
+        answers.write.parquet(answers_path)
         sections = (spark.read.parquet(answers_path)
                     .join(prompts.select("prompt_no", "title"), "prompt_no", "left")
                     .select("snapshot_id", "prompt_no", "title", "response_text"))

@@ -23,6 +23,7 @@ from signalscope.plans.selection import load_signals
     (archive_jobs.workbook_arrivals, archive_jobs.WORKBOOK_ARRIVALS_SQL),
     (archive_jobs.feed_day_movers, archive_jobs.FEED_DAY_MOVERS_SQL),
     (archive_jobs.symbol_history, archive_jobs.SYMBOL_HISTORY_SQL),
+    (archive_jobs.sector_history, archive_jobs.SECTOR_HISTORY_SQL),
 ])
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_against_sql(spark, job, sql, scale):
