@@ -82,24 +82,40 @@ def keyword_coverage(reports: DataFrame, keywords: DataFrame) -> DataFrame:
         keywords_found(F.col("report"), F.col("keywords")).alias("keywords_found"))
 
 
-def normalized_terms(docs: DataFrame, key: list[str], text: str, stem: bool = True) -> DataFrame:
-    """(key..., term, tf): normalised, optionally stemmed terms of each document.
+def content_word_rows(docs: DataFrame, key: list[str], text: str) -> DataFrame:
+    """(key..., word): every content word of each document, in no particular order."""
+    return docs.select(*key, F.explode(content_words(text)).alias("word"))
+
+
+def stems(words: DataFrame) -> DataFrame:
+    """(word, term) for the distinct words of one or more word tables.
+
+    Stemming runs once per distinct word, in an Arrow-batched pandas UDF; the
+    vocabulary of a language is bounded, however many documents there are.
+    """
+    return words.select("word").distinct().withColumn("term", porter_stem_udf("word"))
 
-    Stemming runs once per distinct word: the vocabulary is deduplicated, stemmed in
-    an Arrow-batched pandas UDF and joined back.  Stems shorter than two letters are
-    dropped, as a two-character token pattern would.
+
+def term_counts(words: DataFrame, key: list[str], stemmed: DataFrame | None) -> DataFrame:
+    """(key..., term, tf) from word rows, through the stem table when given.
+
+    Terms shorter than two letters are dropped, as a two-character token pattern
+    would.
     """
-    words = docs.select(*key, F.explode(content_words(text)).alias("word"))
-    if stem:
-        vocabulary = words.select("word").distinct()
-        stems = vocabulary.withColumn("term", porter_stem_udf("word"))
-        words = words.join(stems, "word").drop("word")
+    if stemmed is not None:
+        words = words.join(stemmed, "word").drop("word")
     else:
         words = words.withColumnRenamed("word", "term")
     return (words.filter(F.length("term") >= 2)
             .groupBy(*key, "term").agg(F.count("*").alias("tf")))
 
 
+def normalized_terms(docs: DataFrame, key: list[str], text: str, stem: bool = True) -> DataFrame:
+    """(key..., term, tf): normalised, optionally stemmed terms of each document."""
+    words = content_word_rows(docs, key, text)
+    return term_counts(words, key, stems(words) if stem else None)
+
+
 def cosine_relevance(report_terms: DataFrame, query_terms: DataFrame,
                      key: str = "snapshot_id") -> DataFrame:
     """Per key: TF-IDF cosine of the report and query term counts (IDF on the pair).
@@ -134,9 +150,11 @@ def response_metrics(reports: DataFrame, queried: DataFrame, stem: bool = True)
     """
     qtext = query_text(queried)
     kw = keyword_set(queried)
-    r_terms = normalized_terms(reports, ["snapshot_id"], "report", stem)
-    q_terms = normalized_terms(qtext, ["snapshot_id"], "query_text", stem)
-    cos = cosine_relevance(r_terms, q_terms)
+    key = ["snapshot_id"]
+    r_words = content_word_rows(reports, key, "report")
+    q_words = content_word_rows(qtext, key, "query_text")
+    stemmed = stems(r_words.unionByName(q_words)) if stem else None
+    cos = cosine_relevance(term_counts(r_words, key, stemmed), term_counts(q_words, key, stemmed))
     rows = with_text_stats(reports.join(kw, "snapshot_id", "left").join(cos, "snapshot_id", "left"),
                            "report")
     scored = F.coalesce(F.col("report_has_terms") & F.col("query_has_terms"), F.lit(False))
