@@ -9,8 +9,13 @@ from pyspark.sql import SparkSession
 
 # Settings every job relies on: adaptive execution re-plans joins and splits skewed
 # partitions at run time, and timestamps are naive local time (timestamp_ntz), so
-# the session time zone only matters for conversions and is pinned.
+# the session time zone only matters for conversions and is pinned.  Joins are
+# broadcast only when sizes are known: explicitly after a bounded count, or by
+# adaptive execution from the measured size of a finished stage; the planner's
+# estimate from file sizes is not used.
 DEFAULT_CONF = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "10MB",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
