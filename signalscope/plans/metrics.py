@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from signalscope.functions.readability import with_text_stats
 from signalscope.operators import metrics as mt

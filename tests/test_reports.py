@@ -2,11 +2,9 @@
 
 from __future__ import annotations
 
-import datetime as dt
 import json
 import tempfile
 
-import pytest
 from pyspark.sql import functions as F
 
 from conftest import spark_rows
