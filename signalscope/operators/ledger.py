@@ -18,6 +18,7 @@ def recent_runs(runs: DataFrame, n: int = 10) -> DataFrame:
     partition travel to the final step.
     """
     top = runs.orderBy(F.col("created_at").desc(), F.col("id").desc()).limit(n)
+    # The ranking window runs after the limit, over at most n rows in one partition.
     rank = F.row_number().over(Window.orderBy(F.col("created_at").desc(), F.col("id").desc()))
     return top.select(rank.cast("int").alias("rank"), *LEDGER_COLUMNS)
 

@@ -140,3 +140,12 @@ def test_each_snapshot_alone(spark, sf001):
     alone = sel.latest_signals(rows.filter(rows.snapshot_id == one), wb)
     together = sel.latest_signals(rows, wb).filter(f"snapshot_id = '{one}'")
     assert spark_rows(alone) == spark_rows(together)
+
+
+def test_result_survives_repartitioning(spark, sf001):
+    rows, wb = jobs.load_signals(spark, sf001)
+    base = spark_rows(sel.big_movers(rows, wb))
+    for n in (1, 7):
+        assert spark_rows(sel.big_movers(rows.repartition(n), wb.repartition(3))) == base
+    doubled = rows.unionByName(rows)
+    assert spark_rows(sel.big_movers(doubled, wb)) == base
