@@ -98,7 +98,7 @@ def news_status(spark: SparkSession, root: str) -> DataFrame:
 
 def news_coverage(spark: SparkSession, root: str) -> DataFrame:
     """Per workbook: companies with news, without, and articles used."""
-    ctx = news_context(spark, root)
+    ctx = news_context(spark, root, materialize=True)
     return news.news_coverage(news.news_status(ctx.queried, ctx.matches), ctx.queried, ctx.top)
 
 
@@ -110,8 +110,12 @@ def digests(ctx: NewsContext) -> DataFrame:
 
 
 def news_digest_run(spark: SparkSession, root: str) -> DataFrame:
-    """Per workbook, the daily news digest of its selected companies."""
-    return digests(news_context(spark, root)).select("snapshot_id", "as_of", "digest")
+    """Per workbook, the daily news digest of its selected companies.
+
+    Match counts and the top articles both come from the matches, which are
+    therefore checkpointed once.
+    """
+    return digests(news_context(spark, root, materialize=True)).select("snapshot_id", "as_of", "digest")
 
 
 def digest_articles(spark: SparkSession, root: str) -> DataFrame:
