@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -62,11 +63,9 @@ def state_dir(spark: SparkSession) -> str:
 
 
 def new_job_dir(spark: SparkSession, job: str) -> str:
-    """A fresh sub-folder of the state folder for one run of a job."""
-    base = os.path.join(state_dir(spark), job)
-    if base.startswith("/") or base.startswith("file:"):
-        local = base[5:] if base.startswith("file:") else base
-        os.makedirs(local, exist_ok=True)
-        return tempfile.mkdtemp(prefix="run-", dir=local)
-    import uuid
-    return f"{base}/run-{uuid.uuid4().hex}"
+    """A name not used before, below the state folder, for one run of a job.
+
+    Nothing is created here: Spark's writers make the folder on whatever file system
+    the state folder is on.
+    """
+    return f"{state_dir(spark)}/{job}/run-{uuid.uuid4().hex}"
