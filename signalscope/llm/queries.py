@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from signalscope.llm import language_id, near_dedup, phrase_fingerprint, repeated_text, toxicity
+from signalscope.llm import (decontamination, language_id, license_scan, near_dedup, personal_data,
+                            phrase_fingerprint, piece_lattice, repeated_text, toxicity)
 from signalscope.sources.tables import read_table
 
 
@@ -47,3 +50,40 @@ def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """What is left of every document without passages of 400 bytes that recur anywhere."""
     return repeated_text.remove_repeats(spark, read_table(spark, root, "documents")).drop("kept")
+
+
+def benchmark_overlap(spark: SparkSession, root: str) -> DataFrame:
+    """How many words of every document stand in runs that it shares with a benchmark."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    found = decontamination.decontaminate(spark, docs, read_table(spark, root, "benchmark"))
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), "contaminated")
+
+
+def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
+    """Where every document holds e-mail and IP addresses, card and phone numbers.
+
+    The counts and the digest cover the spans that their form gives away; ``spans`` lists
+    those that contexts reveal as well.
+    """
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    found = personal_data.personal_data(spark, docs)
+    counts = [F.size(personal_data.of_kind("base", k)).cast("long").alias(f"n_{k}") for k in personal_data.KINDS]
+    return found.select("doc_id", *counts, F.sha2(personal_data.listed(F.col("base")), 256).alias("base_sha256"),
+                        personal_data.listed(F.col("spans")).alias("spans"))
+
+
+def document_licenses(spark: SparkSession, root: str) -> DataFrame:
+    """The licence notice that each document carries, if any."""
+    return license_scan.scan(read_table(spark, root, "documents"), license_scan.NOTICES)
+
+
+def document_pieces(spark: SparkSession, root: str, model_file: str | None = None) -> DataFrame:
+    """The SentencePiece ids of every document.
+
+    ``model_file`` defaults to ``piece_bpe_32k.model`` in the folder that the environment
+    variable TOKENIZER_DIR names.
+    """
+    vocab = piece_lattice.vocabulary(model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    encoded = piece_lattice.encode(read_table(spark, root, "documents"), vocab, ["doc_id"])
+    return encoded.select("doc_id", F.size("pieces").alias("n_pieces"), "pieces")

@@ -162,7 +162,7 @@ def repeated_ranges(spark: SparkSession, texts: DataFrame) -> DataFrame:
     small = cut.where(F.col("kinds") <= SHARD_SEGMENTS)
     size = small.agg(F.sum(F.length("bytes"))).first()[0] or 0
     shards = int(size // SHARD_BYTES) + 1
-    inside = (small.groupBy(F.pmod(F.xxhash64("place"), F.lit(shards)).alias("shard"))
+    inside = (small.withColumn("shard", F.pmod(F.xxhash64("place"), F.lit(shards))).repartition(shards, "shard").groupBy("shard")
               .applyInArrow(_repeated_starts, "key binary, low long, high long"))
     strings = (cut.where(F.col("kinds") > SHARD_SEGMENTS).select("key", "place", "low", "bytes")
                .mapInArrow(_string_hashes, "key binary, place long, low long, hashes array<long>")

@@ -75,17 +75,15 @@ class RollingHash:
     """
 
     BASE = 0x9E3779B97F4A7C15 | 5
-    _powers: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+    _powers = np.ones((2, 1), np.uint64)
 
     def __init__(self, data: np.ndarray, seed: int = 1):
-        size = 1 << max(12, int(len(data)).bit_length())
-        if size not in self._powers:
-            up = np.full(size, self.BASE, np.uint64)
-            down = np.full(size, pow(self.BASE, -1, 1 << 64), np.uint64)
-            up[0] = down[0] = 1
-            self._powers.clear()
-            self._powers[size] = np.cumprod(up), np.cumprod(down)
-        self.up, self.down = self._powers[size]
+        if self._powers.shape[1] < len(data):
+            powers = np.empty((2, 1 << int(len(data)).bit_length()), np.uint64)
+            powers[0], powers[1] = self.BASE, pow(self.BASE, -1, 1 << 64)
+            powers[:, 0] = 1
+            RollingHash._powers = np.cumprod(powers, axis=1)
+        self.up, self.down = self._powers
         values = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15 + 2 * seed))
         self.sums = np.zeros(len(data) + 1, np.uint64)
         np.cumsum(values[data] * self.up[:len(data)], out=self.sums[1:])
