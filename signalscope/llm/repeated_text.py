@@ -31,7 +31,7 @@ from signalscope.llm.shared import RollingHash, slices, staged, utf8
 from signalscope.llm.suffix_array import common_prefix_reaches, suffix_array
 
 LENGTH = 400
-GRAM = 32
+GRAM = 200
 SHARD_SEGMENTS = 1000
 SHARD_BYTES = 1 << 20
 
