@@ -52,7 +52,7 @@ def answer(client, request: dict, attempts: int = 3,
         except GenerationError as err:
             status, message = err.status, err.message
         except Exception as err:  # an unexpected client error ends the request
-            status, message = "failed", f"An unexpected error occurred: {err}"
+            status, message = "failed", f"The model client failed: {err}"
         if not retry_on(status) or attempt == attempts:
             text = EXHAUSTED_TEXT if retry_on(status) else message
             return attempt, status, text

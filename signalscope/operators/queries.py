@@ -49,8 +49,14 @@ def reply_elements(text) -> F.Column:
     """
     body = strip_ws(F.replace(F.replace(text, F.lit("```json"), F.lit("")),
                               F.lit("```"), F.lit("")))
-    elements = F.from_json(body, "array<string>")
-    looks_like_array = body.startswith("[") & body.endswith("]")
+    elements = F.from_json(body, "array<string>", {"allowSingleQuotes": "false"})
+    # The JSON reader stops at the end of the first value; inside an object and inside an
+    # array, text behind that value is an error.
+    whole = F.try_parse_json(F.concat(F.lit("["), body, F.lit("]")))
+    alone = F.try_parse_json(F.concat(F.lit('{"a":'), body, F.lit("}"))).isNotNull()
+    objects = F.forall(F.try_variant_get(whole, "$[0]", "array<variant>"),
+                       lambda e: F.schema_of_variant(e).startswith("OBJECT"))
+    looks_like_array = body.startswith("[") & alone & F.coalesce(objects, F.lit(False))
 
     def complete(e):
         keys = F.json_object_keys(e)

@@ -12,35 +12,20 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from signalscope.operators import markdown as md
-from signalscope.sources.tables import collect_bounded
 
 # Characters of primer and digest given to the model with each prompt.
 CONTEXT_CHARS = 10_000
 
-# Most prompts accepted from one prompt file (they are inlined into the plan).
-MAX_PROMPTS = 1_000
-
 LISTING_HEADERS = ["Symbol", "Company Name", "Reversal Date", "Direction", "Reversal Price",
                    "HR1 Value", "Last Close Price"]
 LISTING_CELLS = ["symbol", "company_name", "reversal_date", "direction", "reversal_price",
                  "hr1_value", "last_close_price"]
 
-TITLE = "Price Reversal News Summary - "
-LISTING_HEADING = "Subset Data Listing"
+TITLE = "Signal report for "
+LISTING_HEADING = "Selected signals"
 NO_DATA = "No data available."
 ANALYSIS_HEADING = "Analysis"
-AI_NOTICE = "This content was created with Artificial Intelligence"
-
-
-def _prompt_array(prompts: DataFrame):
-    rows = collect_bounded(prompts.select("prompt_no", "title", "prompt_text"), MAX_PROMPTS)
-    if rows is None:
-        raise ValueError(f"more than {MAX_PROMPTS} prompts in one prompt file")
-    structs = [F.struct(F.lit(int(r["prompt_no"])).alias("prompt_no"),
-                        F.lit(r["title"]).alias("title"),
-                        F.lit(r["prompt_text"]).alias("task")) for r in rows]
-    return F.array(*structs) if structs else F.array().cast(
-        "array<struct<prompt_no:int,title:string,task:string>>")
+AI_NOTICE = "Written with the help of a language model"
 
 
 def request_text(primer, news_summary, data_json, task) -> F.Column:
@@ -56,13 +41,13 @@ def prompt_requests(digests: DataFrame, subset: DataFrame, prompts: DataFrame,
                     primer: str = "") -> DataFrame:
     """One request per snapshot with a digest and per prompt of the prompt file.
 
-    The prompt file is small and bounded, so its prompts are attached to each
-    snapshot as a literal array and exploded; no join is needed.  Digest and primer
+    Every snapshot gets every prompt, so the prompts travel as one row of an array.  Digest and primer
     are cut to 10,000 characters; the data block is never cut.
     """
     base = digests.join(subset.select("snapshot_id", "subset_json"), "snapshot_id", "left")
-    exploded = base.select("snapshot_id", "digest", "subset_json",
-                           F.explode(_prompt_array(prompts)).alias("p"))
+    asked = prompts.agg(F.array_sort(F.collect_list(F.struct(
+        "prompt_no", "title", F.col("prompt_text").alias("task")))).alias("prompts"))
+    exploded = base.crossJoin(asked).select("snapshot_id", "digest", "subset_json", F.explode("prompts").alias("p"))
     news_summary = F.substring(F.coalesce("digest", F.lit("")), 1, CONTEXT_CHARS)
     data_json = F.coalesce("subset_json", F.lit("[]"))
     cut_primer = F.lit(primer[:CONTEXT_CHARS])

@@ -128,7 +128,8 @@ def selected_rows(signal_rows: DataFrame, workbooks: DataFrame, mode: str = "def
     """The run's selection with every signal column plus ``pos`` and snapshot context.
 
     ``mode='big_movers'`` keeps the ``k`` largest signed expected magnitudes (NaN and
-    null last, ties by ``row_no``); any other mode keeps all latest rows.  ``limit``
+    null last, ties by ``row_no``), or all rows of a workbook without that column; any
+    other mode keeps all latest rows.  ``limit``
     then keeps the first ``limit`` rows in that order.  ``pos`` is the final rank.
     """
     if limit is not None and limit < 0:
@@ -138,7 +139,7 @@ def selected_rows(signal_rows: DataFrame, workbooks: DataFrame, mode: str = "def
         magnitude = nan_to_null("expected_magnitude_pct")
         order = Window.partitionBy("snapshot_id").orderBy(magnitude.desc_nulls_last(), "row_no")
         ranked = latest.withColumn("pos", F.row_number().over(order))
-        ranked = ranked.filter(F.col("pos") <= k)
+        ranked = ranked.filter((F.col("pos") <= k) | ~F.col("has_magnitude"))
     else:
         ranked = with_position(latest)
     if limit is not None:

@@ -83,7 +83,8 @@ latest AS (
 SELECT c.feed, c.as_of, c.snapshot_id, CAST(r.pos AS INTEGER) AS pos, r.row_no, r.symbol,
        r.expected_magnitude_pct
 FROM chosen c JOIN ranked r ON c.snapshot_id = r.snapshot_id
-WHERE r.pos <= 10
+WHERE r.pos <= 10 OR r.snapshot_id IN (SELECT snapshot_id FROM workbooks
+                                       WHERE NOT list_contains(headers, 'Expected Magnitude %'))
 """
 
 SYMBOL_HISTORY_SQL = """

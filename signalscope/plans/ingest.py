@@ -22,9 +22,9 @@ def ingest_signals(signal_rows: DataFrame, workbooks: DataFrame, out_dir: str) -
     spark = signal_rows.sparkSession
     state_dir(spark)
     conformed = ingest.conform_signals(signal_rows, workbooks).checkpoint()
-    replace_snapshots(spark, ingest.usable(conformed), os.path.join(out_dir, "signals"), ["as_of"])
+    replace_snapshots(spark, ingest.usable(conformed), os.path.join(out_dir, "signals"), ["as_of"], keys=conformed)
     replace_snapshots(spark, ingest.quarantined(conformed),
-                      os.path.join(out_dir, "quarantine"), ["as_of"])
+                      os.path.join(out_dir, "quarantine"), ["as_of"], keys=conformed)
     wanted = conformed.select("snapshot_id").distinct()
     headers = ingest.header_lists(workbooks.join(wanted, "snapshot_id", "left_semi"))
     replace_snapshots(spark, headers, os.path.join(out_dir, "headers"), ["feed"])

@@ -88,7 +88,8 @@ FROM (
       ORDER BY CASE WHEN isnan(expected_magnitude_pct) THEN NULL
                     ELSE expected_magnitude_pct END DESC NULLS LAST, row_no) AS rk
   FROM latest)
-WHERE rk <= 10
+WHERE rk <= 10 OR snapshot_id IN (SELECT snapshot_id FROM workbooks
+                                       WHERE NOT list_contains(headers, 'Expected Magnitude %'))
 """
 
 LIMITED_SUBSET_SQL = REPORT_SUBSET_SQL + " WHERE pos <= 2"

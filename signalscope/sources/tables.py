@@ -35,14 +35,6 @@ def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
     return broadcast_if_small(df, max_rows)[0]
 
 
-def collect_bounded(df: DataFrame, max_rows: int) -> list | None:
-    """Rows of a small dimension table for use as a literal, or None when too big."""
-    rows = df.limit(max_rows + 1).collect()
-    if len(rows) > max_rows:
-        return None
-    return rows
-
-
 def stream_table(spark: SparkSession, root: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """The table ``{root}/{name}.parquet`` read as a stream of its files.

@@ -68,8 +68,8 @@ def merge_batch(batch: DataFrame, workbooks: DataFrame, out_dir: str) -> None:
         both = (index.join(keys, "snapshot_id", "left_semi").select("snapshot_id", "as_of")
                 .unionByName(new_dates).distinct())
         replace_snapshots(spark, both.select("snapshot_id", "as_of", bucket), index_path, ["bucket"])
-    replace_snapshots(spark, ingest.usable(conformed), signals_path, ["as_of"])
-    replace_snapshots(spark, ingest.quarantined(conformed), quarantine_path, ["as_of"])
+    replace_snapshots(spark, ingest.usable(conformed), signals_path, ["as_of"], keys=conformed)
+    replace_snapshots(spark, ingest.quarantined(conformed), quarantine_path, ["as_of"], keys=conformed)
     replace_snapshots(spark, new_dates.select("snapshot_id", "as_of", bucket), index_path, ["bucket"])
 
 

@@ -32,9 +32,7 @@ def test_tag_rules(spark):
         [(1, "Acme BEAT; beat again"), (2, "Slump and inflation"), (3, None),
          (4, "Lawsuit hits, slump deepens"), (5, "nothing here")],
         "article_id bigint, title string")
-    for tagged in (an.article_tags(articles, lexicon), an._tag_with_join(articles, lexicon)):
-        if "tone" not in tagged.columns:
-            continue
-        got = {r.article_id: (r.n_hits, r.tone, r.driver, list(r.catalysts)) for r in tagged.collect()}
-        assert got == {1: (2, 1, "company", ["earnings"]), 2: (2, -1, "sector", ["rates"]),
-                       3: (0, 0, None, []), 4: (2, -1, "company", ["legal"]), 5: (0, 0, None, [])}
+    got = {r.article_id: (r.n_hits, r.tone, r.driver, list(r.catalysts))
+           for r in an.article_tags(articles, lexicon).collect()}
+    assert got == {1: (2, 1, "company", ["earnings"]), 2: (2, -1, "sector", ["rates"]),
+                   3: (0, 0, None, []), 4: (2, -1, "company", ["legal"]), 5: (0, 0, None, [])}

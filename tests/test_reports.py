@@ -81,8 +81,8 @@ def test_assemble_reports(spark, sf001):
     reports = jobs.assemble_reports(spark, sf001).collect()
     assert reports
     r = reports[0]
-    assert r.report_md.startswith("# Price Reversal News Summary - ")
-    assert "This content was created with Artificial Intelligence" in r.report_text
+    assert r.report_md.startswith("# Signal report for ")
+    assert "Written with the help of a language model" in r.report_text
     assert "Generated on: " in r.report_text
 
 
