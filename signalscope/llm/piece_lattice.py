@@ -26,7 +26,7 @@ from signalscope.llm.shared import RollingHash, slices, utf8
 
 SPACE = "▁"
 _SPACE_BYTES = np.frombuffer(SPACE.encode(), np.uint8)
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 4 << 20
 
 
 @dataclass
@@ -155,32 +155,76 @@ def encode_block(vocab: Vocabulary, data: np.ndarray, offsets: np.ndarray) -> tu
     begins[offsets[:-1][np.diff(offsets) > 0]] = True
     start = np.flatnonzero(begins)
     stop = np.append(start[1:], len(data))
-    _, one, which = np.unique(RollingHash(data).of(start, stop), return_index=True, return_inverse=True)
+    h, one, which = np.unique(RollingHash(data).of(start, stop), return_index=True, return_inverse=True)
+    flat, first, by_word = _seen.pieces(vocab, h, data, start[one], stop[one])
+    count = by_word[which]
+    total = np.append(0, np.cumsum(count))
+    out = flat[np.repeat(first[which] - total[:-1], count) + np.arange(total[-1])]
+    return out, total[np.searchsorted(start, offsets)]
 
-    length = (stop - start)[one]
+
+def _encode_words(vocab: Vocabulary, data: np.ndarray, start: np.ndarray, stop: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The piece ids of words, one after the other, and how many each has."""
+    length = stop - start
     shift = np.cumsum(length) - length
-    text = data[np.repeat(start[one] - shift, length) + np.arange(length.sum())]
+    text = data[np.repeat(start - shift, length) + np.arange(length.sum())]
     opens = (text & 0xC0) != 0x80
     opens[shift] = True
     bounds = np.append(np.flatnonzero(opens), len(text))
-    word = np.searchsorted(shift, bounds[:-1], "right") - 1
-    room = np.searchsorted(bounds, np.append(shift, len(text))[word + 1]) - np.arange(len(word))
-    ids = _edges(vocab, RollingHash(text), bounds, room)
+    begin = np.searchsorted(bounds, np.append(shift, len(text)))
+    word = np.repeat(np.arange(len(start)), np.diff(begin))
+    ids = _edges(vocab, RollingHash(text), bounds, begin[word + 1] - np.arange(len(word)))
     at, size = _fold(ids, vocab.scores, word)
     piece = ids[size - 1, at]
     n = np.where(piece >= 0, 1, bounds[at + size] - bounds[at])
     flat = np.repeat(piece, n)
-    begin = np.cumsum(n) - n
     gap = np.flatnonzero(flat < 0)
-    source = np.repeat(bounds[at] - begin, n) + np.arange(len(flat))
-    flat[gap] = vocab.byte_ids[text[source[gap]]]
-    by_word = np.bincount(word[at], n, len(one)).astype(np.int64)
-    first = np.cumsum(by_word) - by_word
+    if len(gap):
+        source = np.repeat(bounds[at] - (np.cumsum(n) - n), n) + np.arange(len(flat))
+        flat[gap] = vocab.byte_ids[text[source[gap]]]
+    return flat, np.bincount(word[at], n, len(start)).astype(np.int64)
 
-    count = by_word[which]
-    total = np.append(0, np.cumsum(count))
-    out = flat[np.repeat(first[which] - total[:-1], count) + np.arange(total[-1])]
-    return out, total[np.searchsorted(start, offsets)]
+
+class SeenWords:
+    """The pieces of words that this process has met lately, sorted by the words' hashes.
+
+    It starts anew with another vocabulary and when it holds more than ``LIMIT`` words, so
+    it saves work without changing a result or growing with the data.
+    """
+
+    LIMIT = 1_000_000
+
+    def __init__(self):
+        self.mark = None
+        self.clear()
+
+    def clear(self) -> None:
+        self.h, self.first, self.count = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        self.flat = np.zeros(0, np.int32)
+
+    def pieces(self, vocab: Vocabulary, h: np.ndarray, data: np.ndarray, start: np.ndarray, stop: np.ndarray
+               ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """All ids held, and where those of each word (hashes ``h``, sorted) begin and how
+        many they are."""
+        mark = (len(vocab.keys), int(vocab.keys.sum()), int(vocab.ids.sum()))
+        if mark != self.mark or len(self.h) > self.LIMIT:
+            self.mark = mark
+            self.clear()
+        at = np.searchsorted(self.h, h)
+        new = np.append(self.h, np.uint64(0))[at] != h
+        new[at == len(self.h)] = True
+        if new.any():
+            flat, count = _encode_words(vocab, data, start[new], stop[new])
+            first = np.cumsum(count) - count + len(self.flat)
+            self.flat = np.concatenate([self.flat, flat])
+            self.h = np.insert(self.h, at[new], h[new])
+            self.first = np.insert(self.first, at[new], first)
+            self.count = np.insert(self.count, at[new], count)
+            at = np.searchsorted(self.h, h)
+        return self.flat, self.first[at], self.count[at]
+
+
+_seen = SeenWords()
 
 
 def decode_block(vocab: Vocabulary, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
