@@ -26,7 +26,7 @@ from signalscope.llm.shared import RollingHash, slices, utf8
 
 SPACE = "▁"
 _SPACE_BYTES = np.frombuffer(SPACE.encode(), np.uint8)
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 1 << 20
 
 
 @dataclass
@@ -192,7 +192,7 @@ class SeenWords:
     it saves work without changing a result or growing with the data.
     """
 
-    LIMIT = 1_000_000
+    LIMIT = 500_000
 
     def __init__(self):
         self.mark = None
