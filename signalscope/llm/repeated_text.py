@@ -29,11 +29,13 @@ from pyspark.sql import functions as F
 
 from signalscope.llm.shared import RollingHash, slices, staged, utf8
 from signalscope.llm.suffix_array import common_prefix_reaches, suffix_array
+from signalscope.sources.tables import broadcast_if_small
 
 LENGTH = 400
 GRAM = 200
 SHARD_SEGMENTS = 1000
 SHARD_BYTES = 1 << 20
+BROADCAST_KEYS = 1_000_000  # of 16 bytes
 
 _SEGMENTS = "key binary, place long, content long, low long, high long"
 
@@ -179,14 +181,15 @@ def remove_repeats(spark: SparkSession, docs: DataFrame) -> DataFrame:
     Whole copies are settled by their number alone: all their strings are repeated.
     """
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    docs = docs.withColumn("key", F.unhex(F.sha2("text", 256)))
+    docs = docs.withColumn("key", F.substring(F.unhex(F.sha2("text", 256)), 1, 16))
     long_ = docs.where(F.octet_length("text") >= LENGTH)
     copies = staged(spark, long_.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key"), "copies")
+    copies, small = broadcast_if_small(copies, BROADCAST_KEYS)  # else the joins shuffle the texts
     once = long_.join(copies, "key", "left_anti")
     one_each = long_.join(copies, "key").dropDuplicates(["key"])
     texts = staged(spark, once.select("key", "text").union(one_each.select("key", "text")), "texts")
     ranges = (repeated_ranges(spark, texts).groupBy("key").agg(F.collect_list(F.struct("low", "high")).alias("ranges")))
-    copied = copies.withColumn("copied", F.lit(True))
+    copied = copies.withColumn("copied", F.lit(True)).hint("broadcast") if small else copies.withColumn("copied", F.lit(True))
     none = F.array().cast("array<struct<low:bigint,high:bigint>>")
     whole = F.array(F.struct(F.lit(0).cast("long").alias("low"), (F.octet_length("text") - LENGTH + 1).cast("long").alias("high")))
     return (docs.join(copied, "key", "left").join(ranges, "key", "left")
