@@ -187,7 +187,7 @@ def remove_repeats(spark: SparkSession, docs: DataFrame) -> DataFrame:
     copies, small = broadcast_if_small(copies, BROADCAST_KEYS)  # else the joins shuffle the texts
     once = long_.join(copies, "key", "left_anti")
     one_each = long_.join(copies, "key").dropDuplicates(["key"])
-    texts = staged(spark, once.select("key", "text").union(one_each.select("key", "text")), "texts")
+    texts = once.select("key", "text").union(one_each.select("key", "text"))
     ranges = (repeated_ranges(spark, texts).groupBy("key").agg(F.collect_list(F.struct("low", "high")).alias("ranges")))
     copied = copies.withColumn("copied", F.lit(True)).hint("broadcast") if small else copies.withColumn("copied", F.lit(True))
     none = F.array().cast("array<struct<low:bigint,high:bigint>>")
