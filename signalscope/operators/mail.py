@@ -24,7 +24,7 @@ def filter_mail(mailbox: DataFrame, tag: str = "DOW30") -> DataFrame:
     """Unread messages whose subject contains ``tag`` in any case."""
     unread = F.array_contains("labels", "UNREAD")
     tagged = F.coalesce(F.lower("subject").contains(tag.lower()), F.lit(False))
-    return distinct_messages(mailbox).filter(unread & tagged)
+    return distinct_messages(mailbox.filter(unread & tagged))
 
 
 def signal_mail(mailbox: DataFrame, tag: str = "DOW30") -> DataFrame:
@@ -59,16 +59,16 @@ def stamped_name(file_name, received_at):
 def landing_names(attachments: DataFrame, landed: DataFrame | None = None) -> DataFrame:
     """Give each attachment a landing name unique among all messages sharing its name.
 
-    The earliest message for a name (by received_at, then message_id), counting
-    ``landed`` messages from earlier runs, keeps the name; the others get their
-    arrival time.  The earliest is found with a min aggregate, which combines
-    map-side, so a file name used by very many messages stays cheap.
+    The earliest message for a name (by received_at, then message_id) keeps the name,
+    unless a message in ``landed``, from earlier runs, has it already, even one received
+    later; the others get their arrival time.  The first is found with a min aggregate,
+    which combines map-side, so a file name used by very many messages stays cheap.
     """
-    pool = attachments.select("file_name", "received_at", "message_id")
+    pool = attachments.select("file_name", F.lit(1).alias("run"), "received_at", "message_id")
     if landed is not None:
-        pool = pool.unionByName(landed.select("file_name", "received_at", "message_id"))
+        pool = pool.unionByName(landed.select("file_name", F.lit(0).alias("run"), "received_at", "message_id"))
     first = (pool.groupBy("file_name")
-             .agg(F.min(F.struct("received_at", "message_id")).alias("first")))
+             .agg(F.min(F.struct("run", "received_at", "message_id")).alias("first")))
     named = attachments.join(first, "file_name")
     is_first = ((F.col("first.received_at") == F.col("received_at"))
                 & (F.col("first.message_id") == F.col("message_id")))

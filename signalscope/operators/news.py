@@ -2,14 +2,13 @@
 
 An article matches a query when it is English, published in the week up to the
 snapshot's signal day, and contains every query term in its title or body.  Work is
-done once per distinct ``(search_query, as_of)``, not per signal row, because the
-same company recurs across workbooks (one symbol holds about a tenth of all rows).
-
-The join is an inverted index: article tokens are exploded and joined to the query
-terms on ``(term, day)``, each query term being listed for the eight days of its
-window.  Keying on the day as well as the term spreads a common term over the dates
-it occurs on and turns the date window into an equi-join, so no nested-loop or
-range join is needed.
+done once per distinct query, not per signal row, because the same company recurs
+across workbooks (one symbol holds about a tenth of all rows).
+
+Each article is cut to the terms that any query uses.  A query is then looked up by
+its rarest term only, on ``(term, day)``, and its other terms are checked in the
+article's own list, so a common word in many queries pairs nothing by itself.  A query
+that several signal days share is matched once and its matches are dealt to the days.
 """
 
 from __future__ import annotations
@@ -18,24 +17,30 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from signalscope.functions.text import terms
+from signalscope.session import state_dir
 
 QUERY_KEY = ["search_query", "as_of"]
 MATCH_COLUMNS = ["search_query", "as_of", "article_id", "score", "published_at"]
 
+# Largest query vocabulary, in bytes of text, that is broadcast to the article scan.
+MAX_BROADCAST_BYTES = 32 * 1024 * 1024
+
 
 def query_terms(queried: DataFrame) -> DataFrame:
     """Distinct queries with their distinct terms; empty queries are dropped."""
     q = (queried.select(*QUERY_KEY).filter(F.col("as_of").isNotNull()).distinct()
-         .withColumn("terms", F.array_distinct(terms("search_query")))
-         .withColumn("n_terms", F.size("terms")))
-    return q.filter(F.col("n_terms") > 0)
+         .withColumn("terms", F.array_distinct(terms("search_query"))))
+    return q.filter(F.size("terms") > 0)
 
 
-def candidate_articles(articles: DataFrame, days: DataFrame, lang: str = "en") -> DataFrame:
-    """Articles in ``lang`` published on one of ``days`` (column ``day``)."""
-    return (articles.filter(F.col("lang") == lang)
-            .withColumn("day", F.to_date("published_at"))
-            .join(days, "day", "left_semi"))
+def candidate_articles(articles: DataFrame, first_day, last_day, lang: str = "en") -> DataFrame:
+    """Articles in ``lang`` published from ``first_day`` to ``last_day`` (dates), with
+    their ``day``.  The bounds are literals, so the scan can skip files by them."""
+    start = F.lit(first_day).cast("date").cast("timestamp_ntz")
+    end = F.date_add(F.lit(last_day).cast("date"), 1).cast("timestamp_ntz")
+    published = F.col("published_at")
+    return (articles.filter((F.col("lang") == lang) & (published >= start) & (published < end))
+            .withColumn("day", F.to_date("published_at")))
 
 
 def weighted_tokens(articles: DataFrame) -> DataFrame:
@@ -49,80 +54,60 @@ def weighted_tokens(articles: DataFrame) -> DataFrame:
             .select("article_id", "day", "published_at", "tok.term", "tok.w"))
 
 
-# Largest (query term, day) table broadcast to the article tokens, and largest query
-# vocabulary and day list used as broadcast filters.
-MAX_BROADCAST_QUERY_DAYS = 2_000_000
-MAX_BROADCAST_VOCABULARY = 5_000_000
-MAX_BROADCAST_DAYS = 100_000
+def _article_hits(articles: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """Per article its ``hits`` (term, w): every occurrence of a term of ``vocabulary``."""
+    return (weighted_tokens(articles).join(vocabulary, "term", "left_semi")
+            .groupBy("article_id", "day", "published_at")
+            .agg(F.collect_list(F.struct("term", "w")).alias("hits")))
 
 
-def _bit(position):
-    """2 ** position as a long, for 0 <= position <= 62."""
-    return F.pow(F.lit(2.0), position).cast("long")
+def _terms_of(hits):
+    return F.array_distinct(F.transform(hits, lambda h: h["term"]))
 
 
-def _term_masks(n_blocks: int):
-    """Per 63-term block of a query, the bit-or of the matched term positions."""
-    idx = F.col("ti")
-    return [F.bit_or(F.when(F.floor(idx / 63) == k, _bit(idx % 63))
-                     .otherwise(F.lit(0).cast("long"))).alias(f"mask{k}")
-            for k in range(n_blocks)]
+def _anchored(queries: DataFrame, hits: DataFrame) -> DataFrame:
+    """Queries with their rarest term in ``hits`` as ``anchor``; a query with a term that
+    no article holds can match nothing and is left out."""
+    frequency = hits.select(F.explode(_terms_of("hits")).alias("term")).groupBy("term").agg(F.count("*").alias("n"))
+    return (queries.select("search_query", "terms").distinct()
+            .select("search_query", "terms", F.explode("terms").alias("term"))
+            .join(frequency, "term")
+            .groupBy("search_query", "terms")
+            .agg(F.min(F.struct("n", "term")).alias("rarest"), F.count("*").alias("held"))
+            .filter(F.col("held") == F.size("terms"))
+            .select("search_query", "terms", F.col("rarest.term").alias("anchor")))
 
 
-def _all_terms(n_blocks: int):
-    """True when every block's mask has one bit per query term of that block."""
-    n = F.col("n_terms")
-    cond = F.lit(True)
-    for k in range(n_blocks):
-        in_block = F.least(F.greatest(n - 63 * k, F.lit(0)), F.lit(63))
-        full = F.when(in_block == 63, F.lit(2 ** 63 - 1).cast("long")) \
-            .otherwise(_bit(F.least(in_block, F.lit(62))) - 1)
-        cond = cond & (F.col(f"mask{k}") == full)
-    return cond
+def candidate_pairs(queries: DataFrame, hits: DataFrame, days_back: int = 7) -> DataFrame:
+    """Each article with each query whose rarest term it holds, in the query's days."""
+    wanted = (queries.select(*QUERY_KEY, F.explode(F.sequence(F.date_sub("as_of", days_back), "as_of")).alias("day"))
+              .groupBy("search_query", "day").agg(F.collect_list("as_of").alias("as_ofs"))
+              .join(_anchored(queries, hits), "search_query"))
+    return hits.withColumn("anchor", F.explode(_terms_of("hits"))).join(wanted, ["anchor", "day"])
 
 
 def query_matches(queried: DataFrame, articles: DataFrame, days_back: int = 7,
                   lang: str = "en") -> DataFrame:
     """Per distinct (search_query, as_of): every matching article with its score.
 
-    score = sum over distinct query terms of 3 * title count + body count, which is
-    the sum of token weights (3 in the title, 1 in the body) over matching tokens.
-    Which terms an article holds is tracked as bit masks of the terms' positions in
-    the query (one long per 63 terms), so the per-(query, article) aggregate is a
-    plain hash aggregate that combines map-side.
-    When the (query term, day) table is proven small it is broadcast, so article
-    tokens are filtered and matched where they are read and only candidate
-    (query, article) pairs are shuffled.  Otherwise tokens are first cut to the
-    query vocabulary and joined on (term, day) with a shuffle.
+    score = sum over distinct query terms of 3 * title count + body count.  The articles
+    cut to query terms serve the term frequencies and the matching, so they are
+    checkpointed; the article texts are read once.
     """
+    state_dir(queried.sparkSession)
     q = query_terms(queried)
-    span = days_back + 1
-    # One pass over the distinct queries proves the sizes of everything broadcast:
-    # at most span days per signal day, and the vocabulary and the (term, day) table
-    # are bounded by the total number of query terms.
-    stats = q.agg(F.count_distinct("as_of").alias("as_ofs"), F.sum("n_terms").alias("terms"),
-                  F.max("n_terms").alias("longest")).first()
-    as_ofs, total_terms, longest = stats["as_ofs"] or 0, stats["terms"] or 0, stats["longest"] or 1
-    n_blocks = (longest + 62) // 63
-    q_days = (q.select(*QUERY_KEY, "n_terms", F.posexplode("terms").alias("ti", "term"))
-              .withColumn("day", F.explode(F.sequence(F.date_sub("as_of", days_back), F.col("as_of")))))
-    days = q_days.select("day").distinct()
-    if as_ofs * span <= MAX_BROADCAST_DAYS:
-        days = F.broadcast(days)
-    tokens = weighted_tokens(candidate_articles(articles, days, lang))
-    if total_terms * span <= MAX_BROADCAST_QUERY_DAYS:
-        q_side = F.broadcast(q_days)
-    else:
-        q_side = q_days
-        vocabulary = q_days.select("term").distinct()
-        if total_terms <= MAX_BROADCAST_VOCABULARY:
-            vocabulary = F.broadcast(vocabulary)
-        tokens = tokens.join(vocabulary, "term", "left_semi")
-    hits = tokens.join(q_side, ["term", "day"])
-    grouped = hits.groupBy(*QUERY_KEY, "article_id", "published_at").agg(
-        F.max("n_terms").alias("n_terms"), F.sum("w").cast("bigint").alias("score"),
-        *_term_masks(n_blocks))
-    return grouped.filter(_all_terms(n_blocks)).select(*MATCH_COLUMNS)
+    vocabulary = q.select(F.explode("terms").alias("term")).distinct()
+    size = vocabulary.agg(F.sum(F.octet_length("term") + 32)).first()[0] or 0
+    if size <= MAX_BROADCAST_BYTES:
+        vocabulary = F.broadcast(vocabulary)
+    dates = q.agg(F.date_sub(F.min("as_of"), days_back).alias("first"), F.max("as_of").alias("last")).first()
+    hits = _article_hits(candidate_articles(articles, dates["first"], dates["last"], lang), vocabulary).checkpoint()
+    pairs = candidate_pairs(q, hits, days_back)
+    matched = pairs.filter(F.size(F.array_except("terms", _terms_of("hits"))) == 0)
+    counted = F.filter("hits", lambda h: F.array_contains("terms", h["term"]))
+    score = F.aggregate(counted, F.lit(0).cast("bigint"), lambda total, h: total + h["w"])
+    return (matched.select("search_query", F.explode("as_ofs").alias("as_of"), "article_id",
+                           score.alias("score"), "published_at").select(*MATCH_COLUMNS))
 
 
 def top_query_matches(matches: DataFrame, k: int = 5) -> DataFrame:

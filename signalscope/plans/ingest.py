@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from signalscope.operators import ingest
 from signalscope.plans.selection import load_signals
-from signalscope.session import state_dir
+from signalscope.session import new_job_dir, state_dir
 from signalscope.sources.sinks import replace_snapshots
 from signalscope.sources.tables import read_table
 
@@ -28,12 +28,14 @@ def ingest_signals(signal_rows: DataFrame, workbooks: DataFrame, out_dir: str) -
     wanted = conformed.select("snapshot_id").distinct()
     headers = ingest.header_lists(workbooks.join(wanted, "snapshot_id", "left_semi"))
     replace_snapshots(spark, headers, os.path.join(out_dir, "headers"), ["feed"])
-    return spark.read.parquet(os.path.join(out_dir, "signals")).select(*ingest.CONFORMED_COLUMNS)
+    stored = spark.read.schema(ingest.usable(conformed).schema).parquet(os.path.join(out_dir, "signals"))
+    return stored.select(*ingest.CONFORMED_COLUMNS)
 
 
 def workbook_ingest(spark: SparkSession, root: str) -> DataFrame:
-    """Every received workbook in one conformed signals table, unusable rows set aside."""
-    return ingest.usable(ingest.conform_signals(*load_signals(spark, root)))
+    """Every received workbook stored in one conformed signals table, with unusable rows and
+    header lists in tables beside it (below a new folder for the run)."""
+    return ingest_signals(*load_signals(spark, root), new_job_dir(spark, "ingest"))
 
 
 def signal_quality(spark: SparkSession, root: str) -> DataFrame:

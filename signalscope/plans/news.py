@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+import os
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from signalscope.operators import digest as dig
 from signalscope.operators import news
 from signalscope.operators import queries as qry
 from signalscope.operators import selection as sel
 from signalscope.plans.selection import load_signals
-from signalscope.session import state_dir
+from signalscope.session import new_job_dir, state_dir
+from signalscope.sources.sinks import read_documents, replace_snapshots, write_documents
 from signalscope.sources.tables import read_table
 
 
@@ -109,13 +112,25 @@ def digests(ctx: NewsContext) -> DataFrame:
     return dig.render_digests(status, dig.article_blocks(ctx.top, ctx.articles))
 
 
-def news_digest_run(spark: SparkSession, root: str) -> DataFrame:
-    """Per workbook, the daily news digest of its selected companies.
+def write_digests(ctx: NewsContext, out_dir: str) -> DataFrame:
+    """Store one digest per signal day and workbook in ``out_dir/documents`` and one row per
+    company (ok or no_news, articles used) in ``out_dir/outcomes``; a rerun replaces both.
+    Returns the stored digests."""
+    spark = ctx.queried.sparkSession
+    documents = os.path.join(out_dir, "documents")
+    write_documents(digests(ctx).select("snapshot_id", "as_of", F.lit("digest").alias("kind"),
+                                        F.col("digest").alias("text")), documents)
+    days = ctx.queried.select("snapshot_id", "row_no", "as_of")
+    outcomes = news.news_status(ctx.queried, ctx.matches).join(days, ["snapshot_id", "row_no"])
+    replace_snapshots(spark, outcomes, os.path.join(out_dir, "outcomes"), ["as_of"])
+    return (read_documents(spark, documents).filter(F.col("kind") == "digest")
+            .select("snapshot_id", "as_of", F.col("text").alias("digest")))
 
-    Match counts and the top articles both come from the matches, which are
-    therefore checkpointed once.
-    """
-    return digests(news_context(spark, root, materialize=True)).select("snapshot_id", "as_of", "digest")
+
+def news_digest_run(spark: SparkSession, root: str) -> DataFrame:
+    """Per workbook, the daily news digest of its selected companies, stored with each
+    company's outcome below a new folder for the run."""
+    return write_digests(news_context(spark, root, materialize=True), new_job_dir(spark, "digests"))
 
 
 def digest_articles(spark: SparkSession, root: str) -> DataFrame:

@@ -6,6 +6,7 @@ from __future__ import annotations
 import os
 import uuid
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,14 +26,11 @@ from signalscope.plans.news import NewsContext, digests, news_context
 from signalscope.plans.selection import load_signals
 from signalscope.session import new_job_dir
 from signalscope.sources import prompts as prm
-from signalscope.sources.sinks import append_new, keyed_id, write_documents
+from signalscope.sources.sinks import append_new, keyed_id, read_documents, read_if_exists, write_documents
 from signalscope.sources.tables import read_table
 
 PROMPT_FILE = "prompts/signal_prompts.txt"
 
-DOCUMENT_SCHEMA = "snapshot_id string, kind string, text string, as_of date"
-
-
 def report_prompts(spark: SparkSession, root: str, prompt_file: str = PROMPT_FILE) -> DataFrame:
     """The numbered report prompts of one prompt file."""
     files = read_table(spark, root, "prompt_files").filter(F.col("file_name") == prompt_file)
@@ -142,9 +140,8 @@ def documents(spark: SparkSession, root: str) -> DataFrame:
 def archive_documents(spark: SparkSession, docs: DataFrame, path: str) -> DataFrame:
     """Write documents by as_of and snapshot_id (a rerun replaces what it writes) and
     return the stored table."""
-    write_documents(docs.select("snapshot_id", "kind", "text", "as_of"), path)
-    return (spark.read.schema(DOCUMENT_SCHEMA).parquet(path)
-            .select("snapshot_id", "kind", "as_of", "text"))
+    write_documents(docs, path)
+    return read_documents(spark, path)
 
 
 def document_archive(spark: SparkSession, root: str) -> DataFrame:
@@ -156,6 +153,9 @@ LEDGER_SCHEMA = ("snapshot_id string, run_id string, input_filename string, outp
                  "word_count bigint, flesch_kincaid_grade double, cosine_relevance double, "
                  "relevance_keywords_found bigint, created_at timestamp_ntz")
 
+HISTORY_COLUMNS = ["run_key", "id", "input_filename", "output_filename", "word_count",
+                   "flesch_kincaid_grade", "cosine_relevance", "relevance_keywords_found", "created_at"]
+
 LEDGER_COLUMNS = ["snapshot_id", "run_id", "input_filename", "output_filename", "word_count",
                   "flesch_kincaid_grade", "cosine_relevance", "relevance_keywords_found",
                   "created_at"]
@@ -177,16 +177,58 @@ def ledger_rows(metrics: DataFrame, workbooks: DataFrame, days: DataFrame) -> Da
         F.localtimestamp().alias("created_at"))
 
 
+def open_ledger(spark: SparkSession, earlier: DataFrame, ledger_path: str) -> None:
+    """Carry earlier runs (columns of ``run_ledger``) into the ledger, unchanged.
+
+    The ledger has those columns, so run history reads it too, and ``run_key``: the id of
+    an earlier run, the workbook of a later one (whose ``snapshot_id`` and ``run_id`` are set).
+    """
+    none = F.lit(None).cast("string")
+    rows = earlier.select(F.col("id").cast("string").alias("run_key"), none.alias("snapshot_id"),
+                          none.alias("run_id"), *HISTORY_COLUMNS[1:])
+    append_new(spark, rows, ledger_path, "run_key")
+
+
 def append_ledger(spark: SparkSession, rows: DataFrame, ledger_path: str) -> DataFrame:
-    """Append ledger rows whose run_id is new; a replay appends nothing."""
-    return append_new(spark, rows.select(*LEDGER_COLUMNS), ledger_path, "run_id")
+    """Append ledger rows of workbooks that have none; a replay appends nothing.
 
+    New rows get ids above all stored ones and a creation time as ISO text.  Returns what
+    was appended, with the time as a timestamp.
+    """
+    stored = read_if_exists(spark, ledger_path)
+    last = (stored.agg(F.max("id")).first()[0] if stored is not None else None) or 0
+    numbered = (rows.withColumn("run_key", F.col("snapshot_id"))
+                .withColumn("id", F.monotonically_increasing_id() + F.lit(last + 1))
+                .withColumn("created_at", F.date_format("created_at", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")))
+    added = append_new(spark, numbered.select("run_key", "snapshot_id", "run_id", *HISTORY_COLUMNS[1:]),
+                       ledger_path, "run_key")
+    return reported_runs(added)
 
-def report_ledger_run(spark: SparkSession, root: str) -> DataFrame:
-    """Score every report and append one ledger row per report to a fresh ledger."""
+
+def reported_runs(ledger: DataFrame) -> DataFrame:
+    """The ledger rows of scored workbooks, without runs carried in from before."""
+    return (ledger.filter(F.col("snapshot_id").isNotNull())
+            .withColumn("created_at", F.col("created_at").cast("timestamp_ntz")).select(*LEDGER_COLUMNS))
+
+
+def score_reports(spark: SparkSession, root: str, ledger_path: str) -> DataFrame:
+    """Score every report and append one row each to the ledger that holds all earlier runs."""
+    open_ledger(spark, read_table(spark, root, "run_ledger"), ledger_path)
     rows = ledger_rows(response_metrics(spark, root), read_table(spark, root, "workbooks"),
                        snapshot_days(read_table(spark, root, "signal_rows")))
-    return append_ledger(spark, rows, os.path.join(new_job_dir(spark, "ledger"), "runs"))
+    return append_ledger(spark, rows, ledger_path)
+
+
+def report_ledger_run(spark: SparkSession, root: str) -> DataFrame:
+    """The ledger rows that scoring every report adds."""
+    return score_reports(spark, root, os.path.join(new_job_dir(spark, "ledger"), "runs"))
+
+
+def run_history(spark: SparkSession, root: str) -> DataFrame:
+    """The whole ledger after scoring: earlier runs and one row per scored report."""
+    path = os.path.join(new_job_dir(spark, "ledger"), "runs")
+    score_reports(spark, root, path)
+    return spark.read.parquet(path).select(*HISTORY_COLUMNS)
 
 
 # --- the daily run ---------------------------------------------------------------
@@ -204,8 +246,9 @@ ANALYSIS_SECTIONS = [
 ]
 
 
-def analysis_sections(spark: SparkSession, root: str, ctx: NewsContext) -> DataFrame:
-    """The five report sections computed from the signals and news, without a model."""
+def analysis_sections(spark: SparkSession, root: str, ctx: NewsContext, snapshots: DataFrame) -> DataFrame:
+    """The five report sections of each of ``snapshots``, computed from the signals and news
+    without a model; a section that nothing was found for says so."""
     aligned, query_tags = aligned_rows(spark, root, ctx, materialize=True)
     tables = {
         1: an.sector_pressure(aligned, read_table(spark, root, "companies"), query_tags),
@@ -216,10 +259,12 @@ def analysis_sections(spark: SparkSession, root: str, ctx: NewsContext) -> DataF
     }
     parts = [rep.table_section(tables[no], no, title, cols, order)
              for no, title, cols, order in ANALYSIS_SECTIONS]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    found = reduce(DataFrame.unionByName, parts).drop("title")
+    expected = snapshots.select("snapshot_id", F.explode(F.array(*[
+        F.struct(F.lit(no).alias("prompt_no"), F.lit(title).alias("title"))
+        for no, title, _, _ in ANALYSIS_SECTIONS])).alias("s")).select("snapshot_id", "s.*")
+    return (expected.join(found, ["snapshot_id", "prompt_no"], "left")
+            .withColumn("response_text", F.coalesce("response_text", F.lit("None found."))))
 
 
 def run_reports(spark: SparkSession, root: str, out_dir: str, mode: str = "default",
@@ -233,12 +278,14 @@ def run_reports(spark: SparkSession, root: str, out_dir: str, mode: str = "defau
     (later steps read the stored answers instead of calling the model again), and
     one ledger row per report is appended to ``out_dir/ledger``; rerunning replaces
     documents and adds no ledger rows.  ``snapshots`` restricts the run to those workbooks.
+    A workbook without selected rows gets a report that says so.
     Returns one status row per workbook.
     """
     ctx = news_context(spark, root, mode, limit, snapshots, materialize=True)
     days = snapshot_days(read_table(spark, root, "signal_rows"))
+    wanted = (read_table(spark, root, "workbooks") if snapshots is None else snapshots).select("snapshot_id").distinct()
     if client_factory is None:
-        sections = analysis_sections(spark, root, ctx)
+        sections = analysis_sections(spark, root, ctx, wanted)
     else:
         prompts = report_prompts(spark, root)
         answers = gen.generate(requests_for(ctx, prompts, primer), client_factory)
@@ -247,9 +294,8 @@ def run_reports(spark: SparkSession, root: str, out_dir: str, mode: str = "defau
         sections = (spark.read.parquet(answers_path)
                     .join(prompts.select("prompt_no", "title"), "prompt_no", "left")
                     .select("snapshot_id", "prompt_no", "title", "response_text"))
-    snapshots = (ctx.queried.select("snapshot_id").distinct().join(days, "snapshot_id", "left")
-                 .withColumn("generated_at", F.localtimestamp()))
-    reports = rep.assemble_reports(snapshots, lst.listing_cells(ctx.queried), sections).checkpoint()
+    dated = wanted.join(days, "snapshot_id", "left").withColumn("generated_at", F.localtimestamp())
+    reports = rep.assemble_reports(dated, lst.listing_cells(ctx.queried), sections).checkpoint()
     digest_docs = digests(ctx).select("snapshot_id", F.lit("digest").alias("kind"),
                                       F.col("digest").alias("text"), "as_of")
     report_docs = reports.select("snapshot_id", F.lit("report").alias("kind"),
@@ -258,10 +304,12 @@ def run_reports(spark: SparkSession, root: str, out_dir: str, mode: str = "defau
     scored = mt.response_metrics(reports.select("snapshot_id", F.col("report_text").alias("report")),
                                  ctx.queried)
     ledger = ledger_rows(scored, read_table(spark, root, "workbooks"), days)
+    open_ledger(spark, read_table(spark, root, "run_ledger"), os.path.join(out_dir, "ledger"))
     append_ledger(spark, ledger, os.path.join(out_dir, "ledger"))
     stored = spark.read.parquet(os.path.join(out_dir, "ledger"))
     counts = ctx.queried.groupBy("snapshot_id").agg(F.count("*").alias("rows"))
-    return (counts.join(days, "snapshot_id", "left")
+    return (wanted.join(counts, "snapshot_id", "left").withColumn("rows", F.coalesce("rows", F.lit(0).cast("bigint")))
+            .join(days, "snapshot_id", "left")
             .join(stored.select("snapshot_id", "run_id", "output_filename", "word_count",
                                 "flesch_kincaid_grade", "cosine_relevance",
                                 "relevance_keywords_found"), "snapshot_id", "left")

@@ -41,7 +41,7 @@ def merge_batch(batch: DataFrame, path: str, buckets: int = BUCKETS) -> None:
     best = earliest_per_url(batch)
     old = read_if_exists(spark, path)
     if old is None:
-        best.select(*CORPUS_COLUMNS, bucket).write.partitionBy("bucket").parquet(path)
+        best.select(*CORPUS_COLUMNS, bucket).write.mode("append").partitionBy("bucket").parquet(path)
         return
     existing = old.select(*CORPUS_COLUMNS).join(best.select("url"), "url", "left_semi")
     winners = earliest_per_url(existing.unionByName(best.select(*CORPUS_COLUMNS)))

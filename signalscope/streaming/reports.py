@@ -13,7 +13,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from signalscope.plans.reports import LEDGER_SCHEMA, run_reports
+from signalscope.plans.reports import LEDGER_SCHEMA, reported_runs, run_reports
 from signalscope.session import new_job_dir
 from signalscope.sources.sinks import read_if_exists
 from signalscope.sources.tables import stream_table
@@ -48,7 +48,7 @@ def run_report_stream(spark: SparkSession, root: str, mailbox_stream: DataFrame,
     stored = read_if_exists(spark, os.path.join(state, "run", "ledger"))
     if stored is None:
         return spark.createDataFrame([], LEDGER_SCHEMA)
-    return stored
+    return reported_runs(stored)
 
 
 def report_stream(spark: SparkSession, root: str) -> DataFrame:

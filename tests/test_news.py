@@ -117,7 +117,7 @@ def test_parse_saved_digest(spark):
 def test_shuffle_path_equals_broadcast_path(spark, sf001, monkeypatch):
     ctx = jobs.news_context(spark, sf001)
     broadcast = news.query_matches(ctx.queried, ctx.articles)
-    monkeypatch.setattr(news, "MAX_BROADCAST_QUERY_DAYS", 0)
+    monkeypatch.setattr(news, "MAX_BROADCAST_BYTES", -1)
     shuffled = news.query_matches(ctx.queried, ctx.articles)
     assert spark_rows(broadcast) == spark_rows(shuffled)
 
@@ -134,3 +134,21 @@ def test_long_query_needs_every_term(spark):
     ], "article_id bigint, title string, body string, lang string, published_at timestamp_ntz")
     got = {r.article_id: r.score for r in news.query_matches(queried, arts).collect()}
     assert got == {1: 70, 3: 71}
+
+
+def test_common_term_pairs_only_what_can_match(spark):
+    """Every company is some 'Holdings' and every article says so: the pairs compared stay
+    those of the rare word."""
+    day = dt.date(2025, 1, 10)
+    queried = spark.createDataFrame(
+        [("s", i, i, f"S{i}", f"name{i} Holdings", day) for i in range(50)],
+        "snapshot_id string, row_no bigint, pos int, symbol string, search_query string, as_of date")
+    arts = spark.createDataFrame(
+        [(i, f"name{i} of Holdings", "holdings", "en", dt.datetime(2025, 1, 9)) for i in range(50)],
+        "article_id bigint, title string, body string, lang string, published_at timestamp_ntz")
+    queries = news.query_terms(queried)
+    vocabulary = queries.selectExpr("explode(terms) AS term").distinct()
+    hits = news._article_hits(news.candidate_articles(arts, day - dt.timedelta(7), day), vocabulary)
+    assert news.candidate_pairs(queries, hits).count() == 50
+    assert {(r.search_query, r.article_id, r.score) for r in news.query_matches(queried, arts).collect()} == {
+        (f"name{i} Holdings", i, 7) for i in range(50)}

@@ -113,7 +113,7 @@ def test_daily_run_with_and_without_client(spark, sf0001):
     status = jobs.run_reports(spark, sf0001, out)
     assert status.filter("status = 'completed'").count() == status.count() > 0
     again = jobs.run_reports(spark, sf0001, out)
-    assert spark.read.parquet(f"{out}/ledger").count() == status.count() == again.count()
+    assert jobs.reported_runs(spark.read.parquet(f"{out}/ledger")).count() == status.count() == again.count()
     out2 = tempfile.mkdtemp(prefix="run-")
 
     class Echo:
