@@ -8,7 +8,7 @@ one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from signalscope.functions.text import norm_direction, norm_symbol, strip_ws
@@ -132,3 +132,37 @@ def sector_history(signal_rows: DataFrame, companies: DataFrame) -> DataFrame:
         F.sum(F.when(down, F.coalesce(F.abs(mag), F.lit(0.0))).otherwise(F.lit(0.0)))
         .alias("pressure"),
         F.avg(mag).alias("avg_magnitude"))
+
+
+def signal_changes(signal_rows: DataFrame, workbooks: DataFrame) -> DataFrame:
+    """Symbols that are new, dropped or turned in direction since the feed's previous list.
+
+    A feed's list of a signal day is the workbook received last.  Each list's entries are
+    sent to its own day and to the day of the next list, where one aggregate per symbol
+    compares the two, so a list is never joined with another.
+    """
+    by_day = Window.partitionBy("feed").orderBy("as_of")  # one row per feed and calendar day
+    lists = newest_per_day(workbooks, signal_rows).select(
+        "snapshot_id", F.col("feed").alias("list_feed"), F.col("as_of").alias("day"),
+        F.lag("as_of").over(by_day).alias("previous"), F.lead("as_of").over(by_day).alias("next"))
+    symbol, direction = F.upper(strip_ws("symbol")), F.lower(strip_ws("direction"))
+    chosen = signal_rows.join(lists.select("snapshot_id"), "snapshot_id", "left_semi")
+    entries = (sel.latest_rows(chosen, workbooks)
+               .select("snapshot_id", "row_no", symbol.alias("symbol"), direction.alias("direction"))
+               .filter(F.col("symbol") != "").groupBy("snapshot_id", "symbol")
+               .agg(F.min(F.struct("row_no", "direction")).alias("e"))
+               .select("snapshot_id", "symbol", "e.direction").join(lists, "snapshot_id"))
+    side = F.explode(F.array(
+        F.struct(F.col("day").alias("as_of"), F.col("previous").alias("previous_as_of"), F.lit(True).alias("later")),
+        F.struct(F.col("next").alias("as_of"), F.col("day").alias("previous_as_of"), F.lit(False).alias("later"))))
+    pairs = (entries.select(F.col("list_feed").alias("feed"), "symbol", "direction", side.alias("s"))
+             .select("feed", "symbol", "direction", "s.*")
+             .filter(F.col("as_of").isNotNull() & F.col("previous_as_of").isNotNull())
+             .groupBy("feed", "as_of", "previous_as_of", "symbol").agg(
+                 F.bool_or("later").alias("is_in"), F.bool_or(~F.col("later")).alias("was_in"),
+                 F.max(F.when(F.col("later"), F.col("direction"))).alias("direction"),
+                 F.max(F.when(~F.col("later"), F.col("direction"))).alias("previous_direction")))
+    change = (F.when(~F.col("was_in"), "new").when(~F.col("is_in"), "dropped")
+              .when(F.col("direction") != F.col("previous_direction"), "turned"))
+    return (pairs.withColumn("change", change).filter(F.col("change").isNotNull())
+            .select("feed", "as_of", "previous_as_of", "symbol", "change", "direction", "previous_direction"))

@@ -41,6 +41,11 @@ def sector_history(spark: SparkSession, root: str) -> DataFrame:
                                   read_table(spark, root, "companies"))
 
 
+def signal_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Per feed and signal day, what changed since the feed's previous list."""
+    return archive.signal_changes(*load_signals(spark, root))
+
+
 _SNAPSHOT_DAYS = """
   SELECT snapshot_id, CAST(max(reversal_date) AS DATE) AS as_of
   FROM signal_rows GROUP BY snapshot_id
@@ -135,3 +140,35 @@ SELECT sector, date_trunc('month', reversal_date)::DATE AS month, count(*) AS si
        avg(mag) AS avg_magnitude
 FROM r GROUP BY ALL
 """
+
+_TRIM = "'^[\\s\\x1c-\\x1f]+|[\\s\\x1c-\\x1f]+$'"
+
+SIGNAL_CHANGES_SQL = f"""
+WITH days AS ({_SNAPSHOT_DAYS}), lists AS (
+  SELECT feed, as_of, snapshot_id, headers FROM workbooks JOIN days USING (snapshot_id)
+  WHERE as_of IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY feed, as_of ORDER BY received_at DESC, snapshot_id DESC) = 1
+), entries AS (
+  SELECT feed, as_of, upper(regexp_replace(symbol, {_TRIM}, '', 'g')) AS symbol,
+         lower(regexp_replace(direction, {_TRIM}, '', 'g')) AS direction
+  FROM (SELECT *, max(reversal_date) OVER (PARTITION BY snapshot_id) AS newest FROM signal_rows) r
+  JOIN lists USING (snapshot_id)
+  WHERE (reversal_date = newest OR NOT list_contains(headers, 'Reversal Date'))
+    AND regexp_replace(symbol, {_TRIM}, '', 'g') <> ''
+  QUALIFY row_number() OVER (PARTITION BY feed, as_of, upper(regexp_replace(symbol, {_TRIM}, '', 'g'))
+                             ORDER BY row_no) = 1
+), steps AS (
+  SELECT feed, as_of, lag(as_of) OVER (PARTITION BY feed ORDER BY as_of) AS previous_as_of FROM lists
+), later AS (
+  SELECT s.*, symbol, direction FROM steps s JOIN entries e ON e.feed = s.feed AND e.as_of = s.as_of
+  WHERE previous_as_of IS NOT NULL
+), earlier AS (
+  SELECT s.*, symbol, direction FROM steps s JOIN entries e ON e.feed = s.feed AND e.as_of = s.previous_as_of
+)
+SELECT feed, as_of, previous_as_of, symbol,
+       CASE WHEN e.feed_in IS NULL THEN 'new' WHEN l.feed_in IS NULL THEN 'dropped' ELSE 'turned' END AS change,
+       l.direction AS direction, e.direction AS previous_direction
+FROM (SELECT *, 1 AS feed_in FROM later) l
+FULL JOIN (SELECT *, 1 AS feed_in FROM earlier) e USING (feed, as_of, previous_as_of, symbol)
+WHERE e.feed_in IS NULL OR l.feed_in IS NULL OR l.direction <> e.direction
+"""

@@ -3,7 +3,7 @@
 ``mime_parts`` parses each message (a ``raw`` binary column) with the standard
 ``email`` parser inside ``mapInPandas`` and returns one row per part in document
 order.  ``workbook_attachments`` then picks, per message, the first part the intake
-accepts (spreadsheet content type and a case-sensitive '.xlsx' name), in Spark.
+accepts (spreadsheet content type and a case-sensitive '.xlsx' name).
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from collections.abc import Iterator
 from email import policy
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from signalscope.operators.mail import XLSX_TYPE
@@ -24,17 +24,17 @@ PART_SCHEMA = ("message_id string, part_no int, content_type string, file_name s
 
 def _parts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        out = []
         for message_id, raw in zip(batch["message_id"], batch["raw"]):
             if raw is None:
                 continue
+            out = []
             message = email.message_from_bytes(bytes(raw), policy=policy.default)
             for i, part in enumerate(message.walk()):
                 payload = None if part.is_multipart() else part.get_payload(decode=True)
                 out.append((message_id, i, part.get_content_type(), part.get_filename(),
                             len(payload) if payload is not None else 0, payload))
-        yield pd.DataFrame(out, columns=["message_id", "part_no", "content_type", "file_name",
-                                         "size_bytes", "payload"])
+            yield pd.DataFrame(out, columns=["message_id", "part_no", "content_type", "file_name",
+                                             "size_bytes", "payload"])
 
 
 def mime_parts(messages: DataFrame) -> DataFrame:
@@ -42,11 +42,16 @@ def mime_parts(messages: DataFrame) -> DataFrame:
     return messages.select("message_id", "raw").mapInPandas(_parts, PART_SCHEMA)
 
 
+def _first_workbooks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for parts in _parts(batches):
+        accepted = parts[(parts["content_type"] == XLSX_TYPE) & parts["file_name"].str.endswith(".xlsx").eq(True)]
+        yield accepted.drop_duplicates("message_id")
+
+
 def workbook_attachments(messages: DataFrame) -> DataFrame:
-    """Per message the first accepted spreadsheet part with its bytes."""
-    parts = mime_parts(messages)
-    accepted = parts.filter((F.col("content_type") == XLSX_TYPE)
-                            & F.coalesce(F.col("file_name").endswith(".xlsx"), F.lit(False)))
-    first = F.row_number().over(Window.partitionBy("message_id").orderBy("part_no"))
-    return (accepted.withColumn("k", first).filter(F.col("k") == 1).drop("k")
+    """Per message the first accepted spreadsheet part with its bytes (``payload``).
+
+    The part is chosen where the message is parsed, so no bytes are shuffled.
+    """
+    return (messages.select("message_id", "raw").mapInPandas(_first_workbooks, PART_SCHEMA)
             .withColumn("snapshot_id", F.concat_ws("/", "message_id", "file_name")))

@@ -24,6 +24,7 @@ from signalscope.plans.selection import load_signals
     (archive_jobs.feed_day_movers, archive_jobs.FEED_DAY_MOVERS_SQL),
     (archive_jobs.symbol_history, archive_jobs.SYMBOL_HISTORY_SQL),
     (archive_jobs.sector_history, archive_jobs.SECTOR_HISTORY_SQL),
+    (archive_jobs.signal_changes, archive_jobs.SIGNAL_CHANGES_SQL),
 ])
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_against_sql(spark, job, sql, scale):

@@ -91,6 +91,34 @@ def test_read_workbooks_round_trip(spark):
     assert sorted(r.symbol for r in latest.collect()) == ["AAA", "CCC", "ZZZ"]
 
 
+def test_workbook_rows_of_untidy_sheets(spark):
+    # made-up sheet: cells and rows without references, an error, text in a number column, a blank row
+    ns = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
+
+    def text(value):
+        return f'<c t="inlineStr"><is><t>{value}</t></is></c>'
+
+    sheet = (f'<worksheet {ns}><sheetData>'
+             f'<row>{text("Symbol")}{text("Reversal Date")}{text("HR1 Value")}{text("Remaining Days")}{text("Note")}</row>'
+             f'<row>{text(" aa ")}{text("2025-07-18")}{text("n/a")}<c><f>1+2</f><v>3</v></c></row>'
+             f'<row><c/></row>'
+             f'<row><c t="e"><v>#N/A</v></c><c><v>45856.5</v></c><c><v>-500</v></c></row>'
+             f'<row r="9"><c r="E9"><v>1</v></c></row></sheetData></worksheet>')
+    tidy = xlsx_bytes([["Symbol"]])
+    buf = io.BytesIO()
+    with zipfile.ZipFile(io.BytesIO(tidy)) as old, zipfile.ZipFile(buf, "w") as new:
+        for name in old.namelist():
+            new.writestr(name, sheet if "sheet1" in name else old.read(name))
+    files = spark.createDataFrame([("a", buf.getvalue()), ("no rows", tidy), ("cut", tidy[:90]), ("null", None)],
+                                  "path string, content binary")
+    got = {(r.path, r.row_no): r for r in workbooks.workbook_rows(files).collect()}
+    values = {k[1]: (r.symbol, r.reversal_date, r.hr1_value, r.remaining_days) for k, r in got.items() if k[0] == "a"}
+    assert values == {1: (" aa ", dt.datetime(2025, 7, 18), None, 3),
+                      3: (None, dt.datetime(2025, 7, 18, 12), -500.0, None), 8: (None, None, None, None)}
+    assert set(got) - {("a", n) for n in values} == {("cut", None), ("null", None)}
+    assert got[("cut", None)].error and got[("null", None)].error
+
+
 def test_mime_attachments(spark):
     def message(mid, attachments):
         # made-up mail with spreadsheet attachments
