@@ -36,6 +36,7 @@ RUN = 5
 BANDS, ROWS = 24, 5
 COORDINATES = BANDS * ROWS
 BLOCK = 400
+FEW = 16
 
 _WORD = np.ones(256, bool)
 _WORD[[9, 10, 11, 12, 13, 32]] = False
@@ -189,6 +190,39 @@ def _in_blocks(texts: DataFrame, members: DataFrame, percent: int) -> DataFrame:
             .applyInArrow(_links_within(percent), "u binary, v binary").distinct())
 
 
+def link(spark: SparkSession, members: DataFrame, texts: DataFrame, percent: int) -> DataFrame | None:
+    """(node, root) of the classes that have links, from (band, node, central) and
+    (node, central, text); None without any link.
+
+    Bands with few members outside their main component are settled by the second pass;
+    the last one settles all others, whatever its pivots have left of them.
+    """
+    def confirmed(pairs: DataFrame) -> DataFrame:
+        pairs = pairs.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct()
+        return (pairs.join(texts.select(F.col("node").alias("u"), F.col("text").alias("a")), "u")
+                .join(texts.select(F.col("node").alias("v"), F.col("text").alias("b")), "v")
+                .select("u", "v", "a", "b").mapInArrow(_confirm(percent), "u binary, v binary"))
+
+    links, roots, wide = None, None, None
+    labels = members.select("node", F.col("node").alias("root")).distinct()
+    for pivots, few in ((1, 1), (8, FEW), (0, FEW)):
+        current = staged(spark, members.join(labels, "node", "left").select(
+            "band", "node", "central", F.coalesce("root", "node").alias("root")), "bands")
+        if pivots:
+            found = confirmed(_by_pivots(current, pivots, few))
+            wide = _open_bands(current).where(F.col("others") > few).select("band")
+        else:
+            open_ = _open_bands(current).join(wide, "band", "left_semi")
+            large = current.join(open_.where(F.col("others") > few), "band", "left_semi")
+            found = confirmed(_across(current, open_.where(F.col("others") <= few))).union(_in_blocks(texts, large, percent))
+        found = staged(spark, found, "found")
+        if found.isEmpty():
+            continue
+        links = connected(spark, found if links is None else links.union(found))
+        labels = roots = links.select(F.col("u").alias("node"), F.col("v").alias("root"))
+    return roots
+
+
 def near_duplicates(spark: SparkSession, docs: DataFrame, percent: int = 85) -> DataFrame:
     """doc_id, row (key of id and text), n_shingles, component_id and kept for every row.
 
@@ -206,27 +240,9 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, percent: int = 85) ->
                    .select("node", "central", "text"), "texts")
     members = members.join(wanted.select("node", "central"), "node").select("band", "node", "central")
 
-    roots, labels = None, members.select("node", F.col("node").alias("root")).distinct()
-    for pivots, few in ((1, 1), (8, 16), (0, 0)):
-        current = staged(spark, members.join(labels, "node", "left").select(
-            "band", "node", "central", F.coalesce("root", "node").alias("root")), "bands")
-        if pivots:
-            pairs = _by_pivots(current, pivots, few)
-            pairs = pairs.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct()
-            found = (pairs.join(texts.select(F.col("node").alias("u"), F.col("text").alias("a")), "u")
-                     .join(texts.select(F.col("node").alias("v"), F.col("text").alias("b")), "v")
-                     .select("u", "v", "a", "b").mapInArrow(_confirm(percent), "u binary, v binary"))
-        else:
-            wide = current.join(_open_bands(current).where("others > 16"), "band", "left_semi")
-            found = _in_blocks(texts, wide, percent)
-        found = staged(spark, found, "found")
-        if found.isEmpty():
-            continue
-        roots = connected(spark, found if roots is None else roots.union(found))
-        labels = roots.select(F.col("u").alias("node"), F.col("v").alias("root"))
-
+    roots = link(spark, members, texts, percent)
     if roots is not None:
-        rows = (rows.join(labels, "node", "left").withColumn("root", F.coalesce("root", "node")))
+        rows = rows.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     else:
         rows = rows.withColumn("root", F.col("node"))
     rows = rows.select("doc_id", "row", "n_shingles", "root")

@@ -97,6 +97,20 @@ def test_large_loose_group_keeps_its_links(documents, spark):
     assert [found[i].component_id for i in range(len(texts))] == components(texts)[1]
 
 
+def linked_by_hand(spark, rows):
+    """Members and texts from (name, centrality, bands, text)."""
+    members = spark.createDataFrame([(b, n.encode(), c) for n, c, bands, _ in rows for b in bands], "band long, node binary, central long")
+    return members, spark.createDataFrame([(n.encode(), c, t) for n, c, _, t in rows], "node binary, central long, text string")
+
+
+def test_members_that_pivots_leave_over_are_compared(spark):
+    shared, pair = prose(100, 1), prose(100, 2)
+    rows = [(f"pivot{i}", 90 - i, [1], prose(100, 10 + i)) for i in range(7)] + [("near", 80, [1], shared)]
+    rows += [(f"copy{i}", 10, [1], f"{shared} end{i}") for i in range(20)] + [("x", 5, [1], pair), ("y", 5, [1], pair + " end")]
+    roots = {bytes(r.node): bytes(r.root) for r in near_dedup.link(spark, *linked_by_hand(spark, rows), 85).collect()}
+    assert roots[b"y"] == b"x" and roots[b"near"] == roots[b"copy7"] == b"copy0" and b"pivot0" not in roots
+
+
 def test_repeated_passages_match_every_string(documents, spark):
     shared = prose(120, 50)
     texts = [prose(100, 1) + shared + prose(60, 2), shared, "é" + shared + "é", prose(200, 3), prose(200, 3), "ab" * 600,
