@@ -171,16 +171,14 @@ def _links_within(percent: int):
 def _in_blocks(texts: DataFrame, members: DataFrame, percent: int) -> DataFrame:
     """Links inside large groups of looser likeness, which pivots have not joined.
 
-    A group is named by the most central member that its members share a band with (each
-    takes its two most central ones).  It is cut into blocks, and every two blocks meet in
-    one task, which returns links only.
+    A group holds the members of all bands with the same most central member, so whoever
+    shares a band shares a group.  It is cut into blocks, and every two blocks meet in one
+    task, which returns links only.
     """
     by_band = Window.partitionBy("band").orderBy(F.desc("central"), "node")
     heads = (members.withColumn("rank", F.row_number().over(by_band)).where("rank = 1")
-             .select("band", F.struct("central", "node").alias("head")))
-    own = members.select("band", "node", "root").join(heads, "band").select("node", "root", "head").distinct()
-    best = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("head")))
-    named = own.withColumn("rank", best).where("rank <= 2").select("node", "root", F.col("head.node").alias("head"))
+             .select("band", F.col("node").alias("head")))
+    named = members.select("band", "node", "root").join(heads, "band").select("node", "root", "head").distinct()
     blocks = named.groupBy("head").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks")).where("blocks > 0")
     mine = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
     dealt = (named.join(blocks, "head").withColumn("mine", mine)

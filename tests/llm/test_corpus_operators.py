@@ -111,6 +111,15 @@ def test_members_that_pivots_leave_over_are_compared(spark):
     assert roots[b"y"] == b"x" and roots[b"near"] == roots[b"copy7"] == b"copy0" and b"pivot0" not in roots
 
 
+def test_every_shared_band_of_a_loose_group_counts(spark):
+    shared = prose(100, 1)
+    rows = [(f"head{i}", 50 if i == 3 else 90, [i], prose(100, 10 + i)) for i in range(1, 6)]
+    rows += [("u", 5, [1, 2, 3], shared), ("v", 5, [3, 4, 5], shared + " end")]
+    members, texts = linked_by_hand(spark, rows)
+    found = near_dedup._in_blocks(texts, members.withColumn("root", members.node), 85).collect()
+    assert [{bytes(r.u), bytes(r.v)} for r in found] == [{b"u", b"v"}]
+
+
 def test_repeated_passages_match_every_string(documents, spark):
     shared = prose(120, 50)
     texts = [prose(100, 1) + shared + prose(60, 2), shared, "é" + shared + "é", prose(200, 3), prose(200, 3), "ab" * 600,
