@@ -20,9 +20,9 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near copies: the one with the smallest id."""
+    """One document of each group of near copies (80 percent alike or more): the one with the smallest id."""
     columns = docs.columns
-    found = near_dedup.near_duplicates(spark, docs).where("kept").select("row").distinct()
+    found = near_dedup.near_duplicates(spark, docs, percent=80).where("kept").select("row").distinct()
     rows = docs.withColumn("row", near_dedup.row_key()).join(found, "row", "left_semi")
     return rows.dropDuplicates(["row"]).select(*columns)
 

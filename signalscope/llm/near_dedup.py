@@ -7,8 +7,9 @@
    keeps the smallest value of the first round that reached it.  From round COORDINATES
    on, round r sends everything to bin r - COORDINATES, so that every bin fills; texts of
    ordinary length are done after two or three rounds.
-3. Classes that agree on a band of the sketch are candidates.  Two sets at the threshold
-   share no band with a probability of about one in a million.
+3. Classes that agree on a band of the sketch are candidates.  Bands are narrower for lower
+   thresholds, so that two sets at the threshold share none with a probability of less
+   than one in a million.
 4. Instead of all pairs of a band's classes, each is first compared with the most central
    one, and linked classes become one component.  Only pairs across components can add
    anything; where few members lie outside the largest component, those are compared with
@@ -33,8 +34,7 @@ from signalscope.llm.components import connected
 from signalscope.llm.shared import RollingHash, ascii_lower, mix, row_key, slices, staged, utf8, words
 
 RUN = 5
-BANDS, ROWS = 24, 5
-COORDINATES = BANDS * ROWS
+COORDINATES = 120
 BLOCK = 400
 FEW = 16
 
@@ -78,29 +78,37 @@ def sketch(shingles: np.ndarray) -> np.ndarray:
     return out
 
 
-def bands(coordinates: np.ndarray) -> np.ndarray:
+def band_width(percent: int) -> int:
+    """How many coordinates a band has at a threshold."""
+    missed = {width: (1 - (percent / 100) ** width) ** (COORDINATES // width) for width in (5, 4, 3, 2)}
+    return next((width for width, p in missed.items() if p < 1e-6), 1)
+
+
+def bands(coordinates: np.ndarray, width: int) -> np.ndarray:
     """One key for each band of a sketch."""
-    rows = coordinates.reshape(BANDS, ROWS)
-    key = np.arange(1, BANDS + 1, dtype=np.uint64)
-    for i in range(ROWS):
+    rows = coordinates.reshape(-1, width)
+    key = np.arange(1, len(rows) + 1, dtype=np.uint64)
+    for i in range(width):
         key = mix(key * np.uint64(0x9E3779B97F4A7C15) + rows[:, i])
     return key.view(np.int64)
 
 
-def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        size, node, keys = [], [], []
-        for s in shingle_sets(batch.column(2)):
-            size.append(len(s))
-            if len(s):
-                node.append(np.array([mix(s).sum(), mix(s ^ np.uint64(0x5851F42D4C957F2D)).sum()]).tobytes())
-                keys.append(bands(sketch(s)))
-            else:
-                node.append(None)
-                keys.append(None)
-        yield pa.RecordBatch.from_arrays(
-            [batch.column(0), batch.column(1), pa.array(size, pa.int64()), pa.array(node, pa.binary()),
-             pa.array(keys, pa.list_(pa.int64()))], ["doc_id", "row", "n_shingles", "node", "bands"])
+def _describe(width: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            size, node, keys = [], [], []
+            for s in shingle_sets(batch.column(2)):
+                size.append(len(s))
+                if len(s):
+                    node.append(np.array([mix(s).sum(), mix(s ^ np.uint64(0x5851F42D4C957F2D)).sum()]).tobytes())
+                    keys.append(bands(sketch(s), width))
+                else:
+                    node.append(None)
+                    keys.append(None)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), batch.column(1), pa.array(size, pa.int64()), pa.array(node, pa.binary()),
+                 pa.array(keys, pa.list_(pa.int64()))], ["doc_id", "row", "n_shingles", "node", "bands"])
+    return run
 
 
 def _confirm(percent: int):
@@ -228,7 +236,7 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, percent: int = 85) ->
     """
     docs = docs.select("doc_id", row_key().alias("row"), "text")
     rows = staged(spark, docs.mapInArrow(
-        _describe, "doc_id long, row long, n_shingles long, node binary, bands array<long>"), "sketches")
+        _describe(band_width(percent)), "doc_id long, row long, n_shingles long, node binary, bands array<long>"), "sketches")
     classes = rows.where("node is not null").groupBy("node").agg(F.min(F.struct("row", "bands")).alias("r"))
     banded = classes.select("node", "r.row", F.explode("r.bands").alias("band"))
     busy = banded.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")

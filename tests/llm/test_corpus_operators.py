@@ -9,6 +9,7 @@ import re
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from signalscope.llm import (decontamination, language_id, license_scan, near_dedup, personal_data, phrase_fingerprint,
                              piece_lattice, repeated_text, toxicity, url_filter)
 from signalscope.llm.suffix_array import suffix_array
@@ -120,6 +121,14 @@ def test_every_shared_band_of_a_loose_group_counts(spark):
     assert [{bytes(r.u), bytes(r.v)} for r in found] == [{b"u", b"v"}]
 
 
+def test_pipeline_keeps_one_of_copies_that_are_80_percent_alike(documents, spark):
+    words = prose(105, 1).split()
+    edited = [f"edit{i}" if i in (30, 70) else w for i, w in enumerate(words)]
+    docs = documents([" ".join(words), " ".join(edited), prose(105, 2)])
+    assert sorted(by_id(corpus_pipeline.one_of_each(spark, docs, ""))) == [0, 2]
+    assert near_dedup.band_width(85) == 5 and near_dedup.band_width(80) == 4
+
+
 def test_repeated_passages_match_every_string(documents, spark):
     shared = prose(120, 50)
     texts = [prose(100, 1) + shared + prose(60, 2), shared, "é" + shared + "é", prose(200, 3), prose(200, 3), "ab" * 600,
