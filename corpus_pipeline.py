@@ -43,9 +43,10 @@ def without_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def encoded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """doc_id and the SentencePiece ids of each text."""
+    """doc_id and the SentencePiece ids of each text, with the hash of the text that they
+    decode to and whether it is the same."""
     model_file = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    return piece_lattice.encode(docs, piece_lattice.vocabulary(model_file), ["doc_id"])
+    return piece_lattice.there_and_back(docs, piece_lattice.vocabulary(model_file))
 
 
 STAGES = [

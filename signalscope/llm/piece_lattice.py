@@ -8,7 +8,8 @@ scores best, so the edges are folded in that order.  Characters without a piece
 byte pieces.  The ids are those that the SentencePiece library gives.
 
 The vocabulary is a parameter: a model file, whose pieces are few enough for every task.
-Null texts give null, empty texts no pieces; decoding gives back the text exactly.
+Null texts give null, empty texts no pieces; decoding gives back
+the text exactly, save that a SPACE character in it comes back as a blank.
 """
 
 from __future__ import annotations
@@ -251,8 +252,8 @@ def encode(docs: DataFrame, vocab: Vocabulary, keep: list[str], name: str = "pie
     return docs.select(*keep, F.col("text").alias("_text")).mapInArrow(run, f"{schema}`{name}` array<int>")
 
 
-def decode(encoded: DataFrame, vocab: Vocabulary, keep: list[str], name: str = "pieces") -> DataFrame:
-    """The columns ``keep`` and ``text``, from piece ids."""
+def decode(encoded: DataFrame, vocab: Vocabulary, keep: list[str], name: str = "pieces", text: str = "text") -> DataFrame:
+    """The columns ``keep`` and the text, named ``text``, from piece ids."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             lists = batch.column(len(keep))
@@ -266,7 +267,16 @@ def decode(encoded: DataFrame, vocab: Vocabulary, keep: list[str], name: str = "
                 texts = [raw[a + 1:b].decode("utf-8", "replace") for a, b in zip(at[:-1], at[1:])]
                 yield pa.RecordBatch.from_arrays(
                     [*[batch.column(i)[first:last] for i in range(len(keep))],
-                     pc.if_else(pc.is_null(lists[first:last]), None, pa.array(texts, pa.string()))], [*keep, "text"])
+                     pc.if_else(pc.is_null(lists[first:last]), None, pa.array(texts, pa.string()))], [*keep, text])
 
     schema = "".join(f"`{c}` {encoded.schema[c].dataType.simpleString()}, " for c in keep)
-    return encoded.select(*keep, name).mapInArrow(run, f"{schema}text string")
+    return encoded.select(*keep, name).mapInArrow(run, f"{schema}`{text}` string")
+
+
+def there_and_back(docs: DataFrame, vocab: Vocabulary) -> DataFrame:
+    """doc_id, pieces, and of the text decoded from them its SHA-256 and whether it equals
+    the document's (``exact``)."""
+    encoded = encode(docs, vocab, ["doc_id", "text"])
+    decoded = decode(encoded, vocab, ["doc_id", "text", "pieces"], text="decoded")
+    return decoded.select("doc_id", "pieces", F.sha2("decoded", 256).alias("decoded_sha256"),
+                          F.col("decoded").eqNullSafe(F.col("text")).alias("exact"))

@@ -79,11 +79,11 @@ def document_licenses(spark: SparkSession, root: str) -> DataFrame:
 
 
 def document_pieces(spark: SparkSession, root: str, model_file: str | None = None) -> DataFrame:
-    """The SentencePiece ids of every document.
+    """The SentencePiece ids of every document, and what decoding them gives.
 
     ``model_file`` defaults to ``piece_bpe_32k.model`` in the folder that the environment
     variable TOKENIZER_DIR names.
     """
     vocab = piece_lattice.vocabulary(model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
-    encoded = piece_lattice.encode(read_table(spark, root, "documents"), vocab, ["doc_id"])
-    return encoded.select("doc_id", F.size("pieces").alias("n_pieces"), "pieces")
+    found = piece_lattice.there_and_back(read_table(spark, root, "documents"), vocab)
+    return found.select("doc_id", F.size("pieces").alias("n_pieces"), "pieces", "decoded_sha256", "exact")

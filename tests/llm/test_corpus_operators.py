@@ -11,7 +11,7 @@ import pytest
 
 import corpus_pipeline
 from signalscope.llm import (decontamination, language_id, license_scan, near_dedup, personal_data, phrase_fingerprint,
-                             piece_lattice, repeated_text, toxicity, url_filter)
+                             piece_lattice, queries, repeated_text, toxicity, url_filter)
 from signalscope.llm.suffix_array import suffix_array
 
 from .conftest import ODD, SCHEMA, prose
@@ -213,6 +213,16 @@ def test_pieces_equal_the_library_and_decode_exactly(documents):
         assert back[i].text == text
 
 
+def test_every_document_is_decoded(documents, spark, tmp_path):
+    texts = [*ODD, "two  blanks\n日本 😀 ", prose(30000, 1), "a \u2581 sign"]
+    documents(texts).write.parquet(str(tmp_path / "documents.parquet"))
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    found = by_id(queries.document_pieces(spark, str(tmp_path), path))
+    assert [found[i].exact for i in range(len(texts))] == [True] * (len(texts) - 1) + [False]
+    assert found[0].decoded_sha256 is None
+    assert all(found[i].decoded_sha256 == hashlib.sha256(texts[i].encode()).hexdigest() for i in range(1, len(texts) - 1))
+
+
 def test_licence_notices(documents):
     mit = license_scan.NOTICES["MIT"]
     texts = [prose(50, 1) + "\nLicensed under the Apache License,\n Version 2.0.\n" + prose(50, 2), mit.upper().replace(" ", " * "),
