@@ -1,13 +1,14 @@
 """Licence notices in documents, by the Dice coefficient over word bigrams.
 
 Text and templates are normalised to lower-case words.  A template is compared with
-stretches of a document of the template's own size: of those that begin at one of its
-bigrams, the likeliest by number of bigrams in common.  The Dice coefficient of two sets
-of a and b bigrams is at most 2 min(a, b) / (a + b), so a template is skipped where the
-document is too short for it or has too few of its bigrams.
+stretches of a document of the template's own size, those that begin at one of its bigrams.
+With c bigrams in common, the Dice coefficient with a template of b is at most
+2 c / (b + c), so a template is skipped where the document has too few of its bigrams.
 
-A document gets its best match of at least ``least``, and the list of all.  Ties go to
-the longer template, then by name.  Null, empty and one-word texts match nothing.
+Statements of a few words count only in full, since one word or number makes them another
+licence.  What lies within the match of a longer template is part of that one.  A document
+gets its best match of at least ``least``, and the list of all.  Ties go to the longer
+template, then by name.  Null, empty and one-word texts match nothing.
 """
 
 from __future__ import annotations
@@ -19,19 +20,7 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-# Notices that licences ask to be put into files, by SPDX identifier.
-NOTICES = {
-    "Apache-2.0": "Licensed under the Apache License, Version 2.0",
-    "MIT": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
-           "associated documentation files, to deal in the Software without restriction",
-    "BSD-3-Clause": "Redistribution and use in source and binary forms, with or without modification, are permitted "
-                    "provided that the following conditions are met",
-    "ISC": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted",
-    "GPL-3.0": "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by "
-               "the Free Software Foundation, either version 3 of the License",
-    "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
-    "CC-BY-4.0": "This work is licensed under a Creative Commons Attribution 4.0 International License",
-}
+WHOLE = 10  # a template of fewer bigrams has to be there in full
 
 _WORD = re.compile(r"[^\W_]+")
 
@@ -41,40 +30,64 @@ def bigrams(text: str) -> list[tuple[str, str]]:
     return list(zip(found, found[1:]))
 
 
-def matches(text: str, templates: dict[str, Counter], least: float) -> list[tuple[str, float, int]]:
-    """(template, Dice coefficient, first word) of the templates that ``text`` holds."""
+class Templates:
+    """Templates by number, and the numbers of those that have a bigram."""
+
+    def __init__(self, notices: list[tuple[str, str]]):
+        self.names = [name for name, _ in notices]
+        self.pairs = [Counter(bigrams(text)) for _, text in notices]
+        self.sizes = [p.total() for p in self.pairs]
+        self.having = {}
+        for i, template in enumerate(self.pairs):
+            for pair in template:
+                self.having.setdefault(pair, []).append(i)
+
+
+def _best(pairs: list, own: list[int], template: Counter, size: int) -> tuple[float, int, int]:
+    """Dice coefficient, first and last bigram of the likeliest stretch that begins at one
+    of the places ``own``."""
+    held, common, end, best = Counter(), 0, 0, (0.0, 0, 0)
+    for begin in own:
+        while end < len(own) and own[end] < begin + size:
+            pair = pairs[own[end]]
+            common += held[pair] < template[pair]
+            held[pair] += 1
+            end += 1
+        last = own[end - 1]
+        best = max(best, (2 * common / (last + 1 - begin + size), -begin, last))
+        held[pairs[begin]] -= 1
+        common -= held[pairs[begin]] < template[pairs[begin]]
+    return best[0], -best[1], best[2]
+
+
+def matches(text: str, templates: Templates, least: float) -> list[tuple[str, float, int]]:
+    """(licence, Dice coefficient, first word) of the licences that ``text`` holds."""
     pairs = bigrams(text)
-    known = set().union(*templates.values())
-    if known.isdisjoint(pairs):
-        return []
-    places = [(i, p) for i, p in enumerate(pairs) if p in known]
-    out = []
-    for name, template in templates.items():
-        size = template.total()
-        if 2 * len(pairs) < least * (size + len(pairs)) and len(pairs) < size:
-            continue
-        own = [i for i, p in places if p in template]
-        if 2 * len(own) < least * 2 * size * least / 2:
+    places = {}
+    for i, pair in enumerate(pairs):
+        for t in templates.having.get(pair, ()):
+            places.setdefault(t, []).append(i)
+    found = []
+    for t, own in places.items():
+        size = templates.sizes[t]
+        needed = 1.0 if size < WHOLE else least
+        if len(own) * (2 - needed) < needed * size * (1 - 1e-9):
             continue
-        best, end = (0.0, 0), 0
-        most = 0
-        for k, begin in enumerate(own):
-            while end < len(own) and own[end] < begin + size:
-                end += 1
-            if end - k >= max(most, least * size / 2):
-                most = end - k
-                stretch = Counter(pairs[begin:own[end - 1] + 1])
-                dice = 2 * (stretch & template).total() / (stretch.total() + size)
-                best = max(best, (dice, -begin))
-        if best[0] >= least:
-            out.append((name, best[0], -best[1]))
-    return sorted(out, key=lambda m: (-m[1], -templates[m[0]].total(), m[0]))
-
-
-def scan(docs: DataFrame, notices: dict[str, str], least: float = 0.8) -> DataFrame:
+        dice, begin, last = _best(pairs, own, templates.pairs[t], size)
+        if dice >= needed:
+            found.append((size, dice, templates.names[t], begin, last))
+    out = {}
+    for size, dice, name, begin, last in sorted(found, key=lambda m: (-m[1], -m[0], m[2])):
+        inside = any(s > size and b <= begin and last <= e and (b, e) != (begin, last) for s, _, _, b, e in found)
+        if not inside:
+            out.setdefault(name, (name, dice, begin))
+    return list(out.values())
+
+
+def scan(docs: DataFrame, notices: list[tuple[str, str]], least: float = 0.8) -> DataFrame:
     """doc_id, license and score of the best match (null: none), and ``found``, all matches
     as (license, score, word)."""
-    templates = {name: Counter(bigrams(text)) for name, text in notices.items()}
+    templates = Templates(notices)
     kind = pa.list_(pa.struct([("license", pa.string()), ("score", pa.float64()), ("word", pa.int32())]))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

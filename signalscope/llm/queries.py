@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from signalscope.llm import (decontamination, language_id, license_scan, near_dedup, personal_data,
+from signalscope.llm import (decontamination, language_id, license_notices, license_scan, near_dedup, personal_data,
                             phrase_fingerprint, piece_lattice, repeated_text, toxicity)
 from signalscope.sources.tables import read_table
 
@@ -75,7 +75,7 @@ def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
 
 def document_licenses(spark: SparkSession, root: str) -> DataFrame:
     """The licence notice that each document carries, if any."""
-    return license_scan.scan(read_table(spark, root, "documents"), license_scan.NOTICES)
+    return license_scan.scan(read_table(spark, root, "documents"), license_notices.notices())
 
 
 def document_pieces(spark: SparkSession, root: str, model_file: str | None = None) -> DataFrame:

@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 
 import corpus_pipeline
-from signalscope.llm import (decontamination, language_id, license_scan, near_dedup, personal_data, phrase_fingerprint,
+from signalscope.llm import (decontamination, language_id, license_notices, license_scan, near_dedup, personal_data, phrase_fingerprint,
                              piece_lattice, queries, repeated_text, toxicity, url_filter)
 from signalscope.llm.suffix_array import suffix_array
 
@@ -224,14 +224,23 @@ def test_every_document_is_decoded(documents, spark, tmp_path):
 
 
 def test_licence_notices(documents):
-    mit = license_scan.NOTICES["MIT"]
+    mit = next(text for name, text in license_notices.NOTICES if name == "MIT")
     texts = [prose(50, 1) + "\nLicensed under the Apache License,\n Version 2.0.\n" + prose(50, 2), mit.upper().replace(" ", " * "),
              "the apache license is nice", *ODD, mit.replace("free of charge", "gratis")]
-    found = by_id(license_scan.scan(documents(texts), license_scan.NOTICES))
+    found = by_id(license_scan.scan(documents(texts), license_notices.notices()))
     assert [found[i].license for i in (0, 1, 2, 9)] == ["Apache-2.0", "MIT", None, "MIT"]
     assert found[1].score == 1 and all(found[i].license is None for i in range(3, 9))
 
 
+def test_licence_statements_and_whole_texts(documents):
+    whole = dict(license_notices.notices()[-12:])
+    cases = {"This work is licensed under the GNU General Public License, version 3.": "GPL-3.0", "Licensed under CC BY-NC 4.0.": "CC-BY-NC-4.0",
+             "Released under the MIT License.": "MIT", "Licensed under the GNU General Public License, version 2.": "GPL-2.0",
+             "Licensed under CC BY-NC-SA 3.0": "CC-BY-NC-SA-3.0", "Licensed under the MPL": None, **{text: name for name, text in whole.items()}}
+    found = by_id(license_scan.scan(documents([f"{prose(30, i)}\n{t}\n{prose(20, i + 50)}" for i, t in enumerate(cases)]), license_notices.notices()))
+    assert [found[i].license for i in range(len(cases))] == list(cases.values())
+
+
 def test_list_entries_apply_as_of_the_fetch(spark):
     entries = spark.createDataFrame([
         ("bad.example", "block", "2024-01-01"), ("bad.example", "off", "2024-03-01"), ("bad.example/ok", "allow", "2024-01-15"),
@@ -258,4 +267,4 @@ def test_empty_tables(spark):
     assert decontamination.decontaminate(spark, none, items).isEmpty()
     assert personal_data.personal_data(spark, none).isEmpty()
     assert phrase_fingerprint.fingerprint_edits(none, 4).isEmpty()
-    assert license_scan.scan(none, license_scan.NOTICES).isEmpty()
+    assert license_scan.scan(none, license_notices.notices()).isEmpty()
