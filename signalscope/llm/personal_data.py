@@ -4,11 +4,13 @@ Four kinds of identifier are read off their form: e-mail addresses, IP addresses
 card numbers (with a right check digit) and phone numbers (with a country code).  These
 seed a bootstrap that finds identifiers which their form alone does not give away:
 
-1. every identifier-like word and the word before it is an edge of a graph between
-   contexts ("phone:") and instances;
-2. a context's trust for a kind is the share of its distinct instances that are of the
-   kind, and an instance's score is the best trust among its contexts; each feeds the
-   other for ROUNDS rounds, so that contexts met with found instances are learned too;
+1. everything that looks like an identifier, groups of digits with blanks and "(at)"
+   included, and the word before it is an edge of a graph between contexts ("phone:") and
+   instances;
+2. a context's trust for a kind is the share of instances of the kind among those and the
+   ones that speak against it: of another kind, or of a form that the kind cannot have.
+   An instance's score is the best trust among its contexts; each feeds the other for
+   ROUNDS rounds, so that contexts met with found instances are learned too;
 3. instances that follow a context of high trust and support, and whose form does not
    speak against the kind, are added.
 
@@ -37,7 +39,11 @@ _FORMS = {
 }
 _HINTS = {"email": "@", "ip": ".", "card": None, "phone": "+"}
 _BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]?[0-9])"
-_WORD = r"(?<!\S)[^\s0-9@]*+[0-9@]\S*+"
+_AT = r"[(\[]at[)\]]"
+# An address with "(at)", two to five groups of digits, or any word with a digit or @.
+_WORD = (rf"(?<!\S)(?:[A-Za-z0-9._%+-]++ ?{_AT} ?[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
+         r"|\(?[0-9]{2,6}\)?(?:[ .-]{1,2}[0-9]{2,6}){1,4}(?![ .-]?[0-9])(?![^\s.,;:!?)])"
+         r"|[^\s0-9@]*+[0-9@]\S*+)")
 _SPAN = "struct<kind:string,start:int,end:int,value:string,before:string>"
 
 
@@ -114,10 +120,12 @@ def trusted_contexts(spark: SparkSession, edges: DataFrame) -> DataFrame:
             guess = (edges.where("kind is null").join(learned, "before").where(_fits(F.col("guess"), F.col("value")))
                      .groupBy("value").agg(F.max_by("guess", "trust").alias("guess")))
             now = edges.join(guess, "value", "left").select("before", "value", F.coalesce("kind", "guess").alias("kind"))
-        by_kind = now.groupBy("before").agg(F.count("*").alias("n"), *[
-            F.count(F.when(F.col("kind") == k, 1)).alias(k) for k in KINDS])
-        most = F.greatest(*[F.struct(F.col(k).alias("n"), F.lit(k).alias("kind")) for k in KINDS])
-        learned = staged(spark, by_kind.select("before", most.alias("most"), (most["n"] / F.col("n")).alias("trust"))
+        against = {k: F.coalesce(F.col("kind") != k, ~_fits(F.lit(k), F.col("value"))) for k in KINDS}
+        by_kind = now.groupBy("before").agg(
+            *[F.count(F.when(F.col("kind") == k, 1)).alias(k) for k in KINDS],
+            *[F.count(F.when(against[k], 1)).alias(f"not_{k}") for k in KINDS])
+        most = F.greatest(*[F.struct(F.col(k).alias("n"), F.lit(k).alias("kind"), F.col(f"not_{k}").alias("against")) for k in KINDS])
+        learned = staged(spark, by_kind.select("before", most.alias("most"), (most["n"] / (most["n"] + most["against"])).alias("trust"))
                          .where((F.col("most.n") >= SUPPORT) & (F.col("trust") >= TRUST))
                          .select("before", F.col("most.kind").alias("guess"), "trust"), "contexts")
         if learned.isEmpty():
@@ -130,7 +138,7 @@ def personal_data(spark: SparkSession, docs: DataFrame) -> DataFrame:
     an array of (kind, start, end) sorted by kind as listed and place."""
     text = F.coalesce("text", F.lit(""))
     rows = docs.withColumn("_row", row_key())
-    seeds = rows.where(text.rlike("[0-9@]")).select("_row", text.alias("t"))
+    seeds = rows.where(text.rlike(f"[0-9@]|{_AT}")).select("_row", text.alias("t"))
     none = F.array().cast(f"array<{_SPAN}>")
     words = F.when(F.col("t").rlike(_WORD), _found(F.col("t"), "", _WORD)).otherwise(none)
     found = staged(spark, seeds.select("_row", identifiers(F.col("t")).alias("base"), words.alias("words"))

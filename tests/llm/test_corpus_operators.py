@@ -179,6 +179,21 @@ def test_identifiers_and_contexts(documents, spark):
     assert not found[len(texts) - 1].spans
 
 
+def test_contexts_reveal_looser_forms(documents, spark):
+    # All numbers and addresses are made up; the card number with a right check digit is a well-known test number.
+    hidden = {"phone: (319) 555-5132": "phone", "phone: 319 555 5133": "phone", "phone: 555-0142": "phone", "phone: 555-0143": "phone",
+              "card: 4111 1111 1111 1112": "card", "write: jane(at)example.org": "email", "write: joe (at) example.org": "email"}
+    texts = [f"now {t} please" for t in hidden] + [f"{i} phone: +49 30 55501{i:02d} now" for i in range(12)]
+    texts += [f"write: a{i}@example.org" for i in range(6)]
+    texts += [f"card: {n} x" for n in ("4111111111111111", "4111 1111 1111 1111", "4111-1111-1111-1111", "41111111 11111111", "4111 11111111 1111")]
+    texts += [f"room +49 30 55501{i:02d} now" for i in range(6)] + [f"room {i}" for i in range(6)] + ["room 555-0142-7"]
+    found = by_id(personal_data.personal_data(spark, documents(texts)))
+    for i, (t, kind) in enumerate(hidden.items()):
+        assert [(s.kind, texts[i][s.start:s.end]) for s in found[i].spans] == [(kind, t.split(": ")[1])], t
+        assert not found[i].base
+    assert not found[len(texts) - 1].spans
+
+
 def test_masking_keeps_the_rest(documents, spark):
     docs = documents(["é write to a@b.example now", "none", None])
     found = personal_data.personal_data(spark, docs)
