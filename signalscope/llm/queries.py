@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from signalscope.llm import (decontamination, language_id, license_notices, license_scan, near_dedup, personal_data,
-                            phrase_fingerprint, piece_lattice, repeated_text, toxicity)
+from signalscope.llm import (byte_pairs, centroids, decontamination, language_id, license_notices, license_scan, near_dedup,
+                            personal_data, phrase_fingerprint, piece_lattice, repeated_text, source_divergence, toxicity)
 from signalscope.sources.tables import read_table
 
 
@@ -87,3 +87,25 @@ def document_pieces(spark: SparkSession, root: str, model_file: str | None = Non
     vocab = piece_lattice.vocabulary(model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     found = piece_lattice.there_and_back(read_table(spark, root, "documents"), vocab)
     return found.select("doc_id", F.size("pieces").alias("n_pieces"), "pieces", "decoded_sha256", "exact")
+
+
+def embedding_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Every usable embedding with its cluster, and how far the members are from its centroid."""
+    assigned, centers = centroids.cluster(spark, read_table(spark, root, "embeddings"))
+    return centroids.with_inertia(spark, assigned, centers)
+
+
+def source_word_divergence(spark: SparkSession, root: str) -> DataFrame:
+    """How far the words of each source are from those of the other sources of its language,
+    and the words that it uses more than the language does."""
+    return source_divergence.divergence(spark, read_table(spark, root, "documents"))
+
+
+def document_byte_pairs(spark: SparkSession, root: str, file: str | None = None) -> DataFrame:
+    """Byte-pair ids of every document and what decoding them gives, as hashes.
+
+    ``file`` defaults to ``byte_bpe_50k.json`` in the folder that the environment variable
+    TOKENIZER_DIR names.
+    """
+    vocab = byte_pairs.vocabulary(file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    return byte_pairs.there_and_back(read_table(spark, root, "documents"), vocab)
