@@ -3,8 +3,9 @@
 ``generate`` runs in ``mapInPandas``: each task builds one client from the factory
 and answers its requests, retrying failed calls with clamped exponential backoff.
 A call that still fails becomes a status and a text in the output, never a failed
-job.  Task retries repeat calls, so callers store the output (see ``store``) before
-using it; the request partition count caps how many calls run at once.
+job.  Task retries repeat calls, so callers store the output before using it, as
+``generate_once`` does, which also asks nothing twice; the request partition count caps
+how many calls run at once.
 
 A client is any callable ``client(request: dict, attempt: int) -> str``; it raises
 ``GenerationError(status, message)`` for a failed call.  ``request`` holds the
@@ -18,10 +19,11 @@ import time
 from collections.abc import Callable, Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from signalscope.operators.responses import EXHAUSTED_TEXT, RETRYABLE
+from signalscope.sources.sinks import keyed_id, read_if_exists
 
 OUTPUT_SCHEMA = ("snapshot_id string, prompt_no int, attempts int, status string, "
                  "response_text string, created_at timestamp_ntz")
@@ -63,11 +65,13 @@ def answer(client, request: dict, attempts: int = 3,
 def generate(requests: DataFrame, client_factory: Callable[[], object], attempts: int = 3,
              partitions: int | None = None,
              retry_on: Callable[[str], bool] = lambda s: s in RETRYABLE,
-             sleep: Callable[[float], None] = time.sleep) -> DataFrame:
+             sleep: Callable[[float], None] = time.sleep, keep: tuple[str, ...] = ()) -> DataFrame:
     """Answer every request (snapshot_id, prompt_no, request_text, ...).
 
-    ``partitions`` caps concurrency: at most that many clients call at once.
+    ``partitions`` caps concurrency: at most that many clients call at once.  ``keep``
+    names text columns of the requests that the answers carry on.
     """
+    schema = "".join(f"{c} string, " for c in keep) + OUTPUT_SCHEMA
     if partitions:
         requests = requests.repartition(partitions, "snapshot_id", "prompt_no")
 
@@ -77,12 +81,35 @@ def generate(requests: DataFrame, client_factory: Callable[[], object], attempts
             out = []
             for request in batch.to_dict("records"):
                 used, status, text = answer(client, request, attempts, retry_on, sleep)
-                out.append((request["snapshot_id"], int(request["prompt_no"]), used, status, text,
-                            dt.datetime.now()))
-            yield pd.DataFrame(out, columns=["snapshot_id", "prompt_no", "attempts", "status",
+                out.append((*[request[c] for c in keep], request["snapshot_id"], int(request["prompt_no"]),
+                            used, status, text, dt.datetime.now()))
+            yield pd.DataFrame(out, columns=[*keep, "snapshot_id", "prompt_no", "attempts", "status",
                                              "response_text", "created_at"])
 
-    return requests.mapInPandas(run, OUTPUT_SCHEMA)
+    return requests.mapInPandas(run, schema)
+
+
+def generate_once(requests: DataFrame, client_factory: Callable[[], object], store: str,
+                  settled: Column | None = None, **options) -> DataFrame:
+    """Answer every request, asking the client only for those without a settled answer in
+    ``store``.
+
+    A request is known by its workbook, number and text, so a changed one is asked again.
+    An answer is settled when its status is 'ok' or, if given, when ``settled`` holds for it.
+    All new answers are appended to the store before any is used.  Returns the settled or
+    else the latest answer of each request.
+    """
+    spark = requests.sparkSession
+    settled = F.coalesce(F.col("status") == "ok" if settled is None else settled, F.lit(False))
+    requests = requests.withColumn("request_id", keyed_id("snapshot_id", "prompt_no", "request_text"))
+    earlier = read_if_exists(spark, store)
+    unanswered = requests if earlier is None else requests.join(
+        earlier.filter(settled).select("request_id"), "request_id", "left_anti")
+    generate(unanswered, client_factory, keep=("request_id",), **options).write.mode("append").parquet(store)
+    answer_ = F.struct(settled.alias("settled"), "created_at", "attempts", "status", "response_text")
+    return (spark.read.parquet(store).join(requests.select("request_id"), "request_id", "left_semi")
+            .groupBy("snapshot_id", "prompt_no", "request_id").agg(F.max(answer_).alias("a"))
+            .select("snapshot_id", "prompt_no", "a.attempts", "a.status", "a.response_text", "a.created_at"))
 
 
 class ReplayClient:

@@ -78,6 +78,12 @@ def parse_query_replies(replies: DataFrame) -> DataFrame:
         F.get_json_object("e", "$.SearchQuery").alias("search_query"))
 
 
+def without_reply(selected: DataFrame, replies: DataFrame) -> DataFrame:
+    """Selected rows of workbooks that no valid reply answers; a valid empty array does."""
+    valid = replies.filter(reply_elements(F.col("reply_text")).isNotNull())
+    return selected.join(valid.select("snapshot_id"), "snapshot_id", "left_anti")
+
+
 def query_lookup(parsed: DataFrame) -> DataFrame:
     """Per snapshot and symbol the last reply element (received_at, reply_id, place)."""
     last = F.max(F.struct("received_at", "reply_id", "pos", "search_query")).alias("last")

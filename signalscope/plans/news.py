@@ -27,23 +27,31 @@ class NewsContext:
     top: DataFrame
 
 
+def selected_signals(spark: SparkSession, root: str, mode: str = "default",
+                     limit: int | None = None, snapshots: DataFrame | None = None) -> DataFrame:
+    """Selected signal rows; ``snapshots`` (a table with ``snapshot_id``) restricts them to
+    those workbooks."""
+    rows, wb = load_signals(spark, root)
+    if snapshots is not None:
+        rows = rows.join(snapshots.select("snapshot_id").distinct(), "snapshot_id", "left_semi")
+    return sel.selected_rows(rows, wb, mode=mode, limit=limit)
+
+
 def queried_rows(spark: SparkSession, root: str, mode: str = "default",
-                 limit: int | None = None, snapshots: DataFrame | None = None) -> DataFrame:
+                 limit: int | None = None, snapshots: DataFrame | None = None,
+                 replies: DataFrame | None = None) -> DataFrame:
     """Selected signal rows with ``search_query`` and ``source``.
 
-    ``snapshots`` (a table with ``snapshot_id``) restricts the run to those workbooks.
+    ``replies`` stand in for the stored ``query_replies``, for jobs that add to them.
     """
-    rows, wb = load_signals(spark, root)
-    if snapshots is not None:
-        rows = rows.join(snapshots.select("snapshot_id").distinct(), "snapshot_id", "left_semi")
-    selected = sel.selected_rows(rows, wb, mode=mode, limit=limit)
-    parsed = qry.parse_query_replies(read_table(spark, root, "query_replies"))
+    selected = selected_signals(spark, root, mode, limit, snapshots)
+    parsed = qry.parse_query_replies(read_table(spark, root, "query_replies") if replies is None else replies)
     return qry.attach_queries(selected, qry.query_lookup(parsed))
 
 
 def news_context(spark: SparkSession, root: str, mode: str = "default",
                  limit: int | None = None, snapshots: DataFrame | None = None,
-                 materialize: bool = False) -> NewsContext:
+                 materialize: bool = False, replies: DataFrame | None = None) -> NewsContext:
     """Selected rows with queries, and their matches.
 
     The selected rows feed the size check of the query-term table, the broadcast
@@ -53,7 +61,7 @@ def news_context(spark: SparkSession, root: str, mode: str = "default",
     jobs that reuse them many times.
     """
     state_dir(spark)
-    queried = queried_rows(spark, root, mode, limit, snapshots).checkpoint()
+    queried = queried_rows(spark, root, mode, limit, snapshots, replies).checkpoint()
     articles = read_table(spark, root, "articles")
     matches = news.query_matches(queried, articles, days_back=7, lang="en")
     if materialize:

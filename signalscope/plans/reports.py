@@ -4,7 +4,6 @@ and the daily end-to-end run."""
 from __future__ import annotations
 
 import os
-import uuid
 from collections.abc import Callable
 from functools import reduce
 
@@ -21,6 +20,7 @@ from signalscope.operators import responses as rsp
 from signalscope.operators import selection as sel
 from signalscope.operators.archive import snapshot_days
 from signalscope.plans.analyses import aligned_rows
+from signalscope.plans.completion import normalization_requests, open_requests, with_answers
 from signalscope.plans.metrics import response_metrics
 from signalscope.plans.news import NewsContext, digests, news_context
 from signalscope.plans.selection import load_signals
@@ -61,26 +61,6 @@ def report_generation(spark: SparkSession, root: str) -> DataFrame:
     return gen.generate(requests, gen.ReplayClient, attempts=3, sleep=lambda seconds: None)
 
 
-# Request asking the model for search strings (one per workbook).
-NORMALIZE_PROMPT = (
-    "Below is a JSON array of listed companies. For each one, write the words a reader would type to "
-    "find news about it: leave out legal endings and add the brand people know it by. Answer with a "
-    "JSON array only, one object per company, with the keys Symbol (copied from the input) and "
-    "SearchQuery.\n\nCompanies: ")
-
-
-def normalization_requests(selected: DataFrame) -> DataFrame:
-    """One request per workbook listing its selected companies as JSON."""
-    listing = F.to_json(F.transform(
-        F.array_sort(F.collect_list(F.struct("pos", "symbol", "company_name"))),
-        lambda r: F.struct(r["symbol"].alias("Symbol"), r["company_name"].alias("Company Name"))),
-        {"ignoreNullFields": "false"})
-    return (selected.groupBy("snapshot_id")
-            .agg(F.concat(F.lit(NORMALIZE_PROMPT), listing)
-                 .alias("request_text"))
-            .withColumn("prompt_no", F.lit(0)))
-
-
 def name_normalization(spark: SparkSession, root: str) -> DataFrame:
     """Ask the model for each workbook's search queries and attach the parsed lookup.
 
@@ -269,29 +249,38 @@ def analysis_sections(spark: SparkSession, root: str, ctx: NewsContext, snapshot
 
 def run_reports(spark: SparkSession, root: str, out_dir: str, mode: str = "default",
                 limit: int | None = None, client_factory: Callable[[], object] | None = None,
-                primer: str = "", snapshots: DataFrame | None = None) -> DataFrame:
+                primer: str = "", snapshots: DataFrame | None = None, attempts: int = 3,
+                calls_at_once: int | None = None) -> DataFrame:
     """Daily batch over every workbook: selection, queries, news, digest, sections,
     report, metrics and ledger.
 
     Digests and reports are written to ``out_dir/documents`` (by as_of and
-    snapshot), model answers to a new folder under ``out_dir/answers`` before use
-    (later steps read the stored answers instead of calling the model again), and
-    one ledger row per report is appended to ``out_dir/ledger``; rerunning replaces
-    documents and adds no ledger rows.  ``snapshots`` restricts the run to those workbooks.
+    snapshot), and one ledger row per report is appended to ``out_dir/ledger``; rerunning
+    replaces documents and adds no ledger rows.  ``snapshots`` restricts the run to those
+    workbooks.
+
+    With a ``client_factory``, the model first names search queries for workbooks that have
+    none and then answers the report prompts.  Its answers are kept in ``out_dir/queries`` and
+    ``out_dir/answers`` before use, and a rerun asks only for what these lack.  A failed call
+    is tried ``attempts`` times in all; ``calls_at_once`` caps how many run at a time.
     A workbook without selected rows gets a report that says so.
     Returns one status row per workbook.
     """
-    ctx = news_context(spark, root, mode, limit, snapshots, materialize=True)
+    calls, replies = {"attempts": attempts, "partitions": calls_at_once}, None
+    if client_factory is not None:
+        requests = open_requests(spark, root, mode=mode, limit=limit, snapshots=snapshots)
+        replies = with_answers(read_table(spark, root, "query_replies"), requests, client_factory,
+                               os.path.join(out_dir, "queries"), **calls)
+    ctx = news_context(spark, root, mode, limit, snapshots, materialize=True, replies=replies)
     days = snapshot_days(read_table(spark, root, "signal_rows"))
     wanted = (read_table(spark, root, "workbooks") if snapshots is None else snapshots).select("snapshot_id").distinct()
     if client_factory is None:
         sections = analysis_sections(spark, root, ctx, wanted)
     else:
         prompts = report_prompts(spark, root)
-        answers = gen.generate(requests_for(ctx, prompts, primer), client_factory)
-        answers_path = os.path.join(out_dir, "answers", f"run-{uuid.uuid4().hex}")
-        answers.write.parquet(answers_path)
-        sections = (spark.read.parquet(answers_path)
+        answers = gen.generate_once(requests_for(ctx, prompts, primer), client_factory,
+                                    os.path.join(out_dir, "answers"), **calls)
+        sections = (answers
                     .join(prompts.select("prompt_no", "title"), "prompt_no", "left")
                     .select("snapshot_id", "prompt_no", "title", "response_text"))
     dated = wanted.join(days, "snapshot_id", "left").withColumn("generated_at", F.localtimestamp())
