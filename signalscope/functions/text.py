@@ -40,3 +40,25 @@ def direction_sign(value) -> Column:
     """+1 for up, -1 for down, 0 otherwise."""
     d = norm_direction(value)
     return F.when(d == "up", F.lit(1)).when(d == "down", F.lit(-1)).otherwise(F.lit(0))
+
+
+def pieces(value) -> Column:
+    """The words of a text and what stands between them, in text order.
+
+    Words are runs of letters, digits and underscores (Unicode included).  What comes before
+    the first word and behind the last one is left out.
+    """
+    return F.regexp_extract_all(_col(value), F.lit(r"(?U)\w+|(?<=\w)\W++(?=\w)"), 0)
+
+
+def runs(items: Column, lengths: Column, glue: str) -> Column:
+    """Every run of neighbouring items with one of ``lengths``, joined by ``glue``.
+
+    Looking these up in a set or a table finds any number of phrases in one pass.
+    """
+    def of_length(own, n):
+        starts = F.when(F.size(own) >= n, F.sequence(F.lit(1), F.size(own) - n + 1)).otherwise(F.array().cast("array<int>"))
+        return F.when(n == 1, own).otherwise(F.transform(starts, lambda i: F.array_join(F.slice(own, i, n), glue)))
+
+    # The one-element array makes ``items`` a variable, which is computed once.
+    return F.flatten(F.transform(F.array(items), lambda own: F.flatten(F.transform(lengths, lambda n: of_length(own, n)))))

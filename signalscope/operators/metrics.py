@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from signalscope.functions.readability import TOKEN, with_text_stats
 from signalscope.functions.stemming import content_words, porter_stem_udf
+from signalscope.functions.text import pieces, runs
 
 IDF_ONE_SIDED = 1.0 + math.log(1.5)
 
@@ -60,17 +61,16 @@ def keyword_set(queried: DataFrame) -> DataFrame:
     return out.withColumn("n_keywords", F.size("keywords").cast("int"))
 
 
-def _whole_word_pattern(keyword):
-    quoted = F.replace(keyword, F.lit("\\E"), F.lit("\\E\\\\E\\Q"))
-    return F.concat(F.lit("(?U)\\b\\Q"), quoted, F.lit("\\E\\b"))
-
-
 def keywords_found(text, keywords) -> F.Column:
-    """How many keywords occur in the lower-cased text between word boundaries."""
-    lowered = F.lower(F.coalesce(text, F.lit("")))
-    return F.coalesce(
-        F.size(F.filter(keywords, lambda k: F.regexp_like(lowered, _whole_word_pattern(k)))),
-        F.lit(0)).cast("int")
+    """How many keywords occur in the lower-cased text between word boundaries.
+
+    A keyword stands between boundaries exactly where its words and the signs between, before
+    and behind them are neighbours in the text, so runs of these pieces are looked up in the
+    keywords.  The work grows with the text and with the number of different keyword lengths.
+    """
+    n_pieces = F.transform(keywords, lambda k: F.size(F.regexp_extract_all(k, F.lit(r"(?U)\w+|\W+"), 0)))
+    found = F.array_intersect(keywords, runs(pieces(F.lower(text)), F.array_distinct(n_pieces), ""))
+    return F.coalesce(F.size(found), F.lit(0)).cast("int")
 
 
 def keyword_coverage(reports: DataFrame, keywords: DataFrame) -> DataFrame:

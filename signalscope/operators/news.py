@@ -18,12 +18,19 @@ from pyspark.sql import functions as F
 
 from signalscope.functions.text import terms
 from signalscope.session import state_dir
+from signalscope.sources.tables import broadcast_text
 
 QUERY_KEY = ["search_query", "as_of"]
 MATCH_COLUMNS = ["search_query", "as_of", "article_id", "score", "published_at"]
 
-# Largest query vocabulary, in bytes of text, that is broadcast to the article scan.
-MAX_BROADCAST_BYTES = 32 * 1024 * 1024
+
+def earliest_per_url(articles: DataFrame) -> DataFrame:
+    """Per URL the copy fetched first (ties: smaller article_id)."""
+    best = F.min(F.struct("fetched_at", "article_id", "title", "source_name", "lang",
+                          "published_at")).alias("b")
+    return (articles.groupBy("url").agg(best)
+            .select("url", "b.article_id", "b.title", "b.source_name", "b.lang",
+                    "b.published_at", "b.fetched_at"))
 
 
 def query_terms(queried: DataFrame) -> DataFrame:
@@ -97,9 +104,7 @@ def query_matches(queried: DataFrame, articles: DataFrame, days_back: int = 7,
     state_dir(queried.sparkSession)
     q = query_terms(queried)
     vocabulary = q.select(F.explode("terms").alias("term")).distinct()
-    size = vocabulary.agg(F.sum(F.octet_length("term") + 32)).first()[0] or 0
-    if size <= MAX_BROADCAST_BYTES:
-        vocabulary = F.broadcast(vocabulary)
+    vocabulary = broadcast_text(vocabulary, "term")
     dates = q.agg(F.date_sub(F.min("as_of"), days_back).alias("first"), F.max("as_of").alias("last")).first()
     hits = _article_hits(candidate_articles(articles, dates["first"], dates["last"], lang), vocabulary).checkpoint()
     pairs = candidate_pairs(q, hits, days_back)

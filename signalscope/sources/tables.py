@@ -35,6 +35,13 @@ def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
     return broadcast_if_small(df, max_rows)[0]
 
 
+def broadcast_text(df: DataFrame, column: str, max_bytes: int = 32 << 20) -> DataFrame:
+    """Hint a broadcast only when the text in ``column``, with some room for each row, is
+    measured to fit ``max_bytes``."""
+    size = df.agg(F.sum(F.octet_length(column) + 32)).first()[0] or 0
+    return F.broadcast(df) if size <= max_bytes else df
+
+
 def stream_table(spark: SparkSession, root: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """The table ``{root}/{name}.parquet`` read as a stream of its files.

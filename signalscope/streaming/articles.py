@@ -14,6 +14,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from signalscope.operators.news import earliest_per_url
 from signalscope.session import new_job_dir, state_dir
 from signalscope.sources.sinks import read_if_exists, replace_snapshots
 from signalscope.sources.tables import stream_table
@@ -24,15 +25,6 @@ CORPUS_COLUMNS = ["url", "article_id", "title", "source_name", "lang", "publishe
 BUCKETS = 64
 
 
-def earliest_per_url(articles: DataFrame) -> DataFrame:
-    """Per URL the copy fetched first (ties: smaller article_id)."""
-    best = F.min(F.struct("fetched_at", "article_id", "title", "source_name", "lang",
-                          "published_at")).alias("b")
-    return (articles.groupBy("url").agg(best)
-            .select("url", "b.article_id", "b.title", "b.source_name", "b.lang",
-                    "b.published_at", "b.fetched_at"))
-
-
 def merge_batch(batch: DataFrame, path: str, buckets: int = BUCKETS) -> None:
     """Merge one batch of articles into the corpus at ``path``."""
     spark = batch.sparkSession

@@ -6,6 +6,7 @@ import pytest
 
 from conftest import assert_same, data_root, duck
 from signalscope.operators import analyses as an
+from signalscope.operators.companies import named_companies
 from signalscope.plans import analyses as jobs
 
 
@@ -16,6 +17,7 @@ from signalscope.plans import analyses as jobs
     (jobs.top_setups, jobs.TOP_SETUPS_SQL),
     (jobs.signal_outliers, jobs.SIGNAL_OUTLIERS_SQL),
     (jobs.sector_pressure, jobs.SECTOR_PRESSURE_SQL),
+    (jobs.company_news_daily, jobs.COMPANY_NEWS_DAILY_SQL),
 ])
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_against_sql(spark, job, sql, scale):
@@ -36,3 +38,13 @@ def test_tag_rules(spark):
            for r in an.article_tags(articles, lexicon).collect()}
     assert got == {1: (2, 1, "company", ["earnings"]), 2: (2, -1, "sector", ["rates"]),
                    3: (0, 0, None, []), 4: (2, -1, "company", ["legal"]), 5: (0, 0, None, [])}
+
+
+def test_headlines_name_companies(spark):
+    companies = spark.createDataFrame(
+        [(1, "ABC", "Acme Steel Inc."), (2, "ACM", "ACME"), (3, "XY", "Other Steel plc"), (4, "ABC", "Twin"), (5, "Z", "--- Inc."), (6, "Q", None)],
+        "company_id bigint, symbol string, company_name string")
+    titles = ["Acme steel rises", "Steel of Acme", "acme: STEEL, acme-steel (ABC)", "(abc) and (ABC", "((XY) up", None, "", "--- Inc.", "Steelacme"]
+    articles = spark.createDataFrame(list(enumerate(titles)), "article_id bigint, title string")
+    got = sorted(tuple(r) for r in named_companies(articles, companies).collect())
+    assert got == [(0, 1), (0, 2), (1, 2), (2, 1), (2, 2), (2, 4), (4, 3)]
