@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
@@ -235,16 +236,22 @@ def decode_block(vocab: Vocabulary, ids: np.ndarray) -> tuple[np.ndarray, np.nda
     return vocab.data[np.repeat(vocab.offsets[ids] - ends[:-1], n) + np.arange(ends[-1])], ends
 
 
+def encoded_slices(vocab: Vocabulary, text: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+    """(first row, last row + 1, ids, where each row's begin and end) in slices of texts."""
+    data, offsets = utf8(text)
+    for first, last in slices(offsets, BLOCK_BYTES, 1 << 14):
+        part = text[first:last]
+        spaced = pc.replace_substring(part, " ", SPACE)
+        spaced = pc.if_else(pc.equal(pc.binary_length(part), 0), spaced, pc.binary_join_element_wise(SPACE, spaced, ""))
+        yield first, last, *encode_block(vocab, *utf8(spaced))
+
+
 def encode(docs: DataFrame, vocab: Vocabulary, keep: list[str], name: str = "pieces") -> DataFrame:
     """The columns ``keep`` and the piece ids of ``text``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             text = batch.column(len(keep))
-            spaced = pc.replace_substring(text, " ", SPACE)
-            spaced = pc.if_else(pc.equal(pc.binary_length(text), 0), spaced, pc.binary_join_element_wise(SPACE, spaced, ""))
-            data, offsets = utf8(spaced)
-            for first, last in slices(offsets, BLOCK_BYTES, 1 << 14):
-                ids, at = encode_block(vocab, data[offsets[first]:offsets[last]], offsets[first:last + 1] - offsets[first])
+            for first, last, ids, at in encoded_slices(vocab, text):
                 pieces = pa.ListArray.from_arrays(pa.array(at.astype(np.int32)), pa.array(ids), mask=pc.is_null(text[first:last]))
                 yield pa.RecordBatch.from_arrays([*[batch.column(i)[first:last] for i in range(len(keep))], pieces], [*keep, name])
 
@@ -252,6 +259,13 @@ def encode(docs: DataFrame, vocab: Vocabulary, keep: list[str], name: str = "pie
     return docs.select(*keep, F.col("text").alias("_text")).mapInArrow(run, f"{schema}`{name}` array<int>")
 
 
+def texts_of(vocab: Vocabulary, ids: np.ndarray, at: np.ndarray) -> list[bytes]:
+    """What the pieces of each row stand for, without the space before the first word."""
+    data, ends = decode_block(vocab, ids)
+    raw, at = data.tobytes(), ends[at]
+    return [raw[a + 1:b] for a, b in zip(at[:-1], at[1:])]
+
+
 def decode(encoded: DataFrame, vocab: Vocabulary, keep: list[str], name: str = "pieces", text: str = "text") -> DataFrame:
     """The columns ``keep`` and the text, named ``text``, from piece ids."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -261,10 +275,7 @@ def decode(encoded: DataFrame, vocab: Vocabulary, keep: list[str], name: str = "
             rows = np.append(0, np.cumsum(sizes)).astype(np.int64)
             ids = pc.list_flatten(lists).to_numpy(zero_copy_only=False)
             for first, last in slices(rows, 1 << 20, 1 << 14):
-                data, ends = decode_block(vocab, ids[rows[first]:rows[last]])
-                at = ends[rows[first:last + 1] - rows[first]]
-                raw = data.tobytes()
-                texts = [raw[a + 1:b].decode("utf-8", "replace") for a, b in zip(at[:-1], at[1:])]
+                texts = [t.decode("utf-8", "replace") for t in texts_of(vocab, ids[rows[first]:rows[last]], rows[first:last + 1] - rows[first])]
                 yield pa.RecordBatch.from_arrays(
                     [*[batch.column(i)[first:last] for i in range(len(keep))],
                      pc.if_else(pc.is_null(lists[first:last]), None, pa.array(texts, pa.string()))], [*keep, text])
@@ -275,8 +286,22 @@ def decode(encoded: DataFrame, vocab: Vocabulary, keep: list[str], name: str = "
 
 def there_and_back(docs: DataFrame, vocab: Vocabulary) -> DataFrame:
     """doc_id, pieces, and of the text decoded from them its SHA-256 and whether it equals
-    the document's (``exact``)."""
-    encoded = encode(docs, vocab, ["doc_id", "text"])
-    decoded = decode(encoded, vocab, ["doc_id", "text", "pieces"], text="decoded")
-    return decoded.select("doc_id", "pieces", F.sha2("decoded", 256).alias("decoded_sha256"),
-                          F.col("decoded").eqNullSafe(F.col("text")).alias("exact"))
+    the document's (``exact``).
+
+    Each text goes to Python once, is encoded and decoded there, and does not come back.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            text = batch.column(1)
+            for first, last, ids, at in encoded_slices(vocab, text):
+                part = text[first:last]
+                none = pc.is_null(part)
+                back = pa.array([t.decode("utf-8", "replace") for t in texts_of(vocab, ids, at)], pa.string())
+                digest = pa.array([sha256(t.as_py().encode()).hexdigest() for t in back], pa.string())
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0)[first:last], pa.ListArray.from_arrays(pa.array(at.astype(np.int32)), pa.array(ids), mask=none),
+                     pc.if_else(none, None, digest), pc.fill_null(pc.equal(back, part), True)],
+                    ["doc_id", "pieces", "decoded_sha256", "exact"])
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, pieces array<int>, decoded_sha256 string, exact boolean")
