@@ -5,10 +5,11 @@ snapshot's signal day, and contains every query term in its title or body.  Work
 done once per distinct query, not per signal row, because the same company recurs
 across workbooks (one symbol holds about a tenth of all rows).
 
-Each article is cut to the terms that any query uses.  A query is then looked up by
-its rarest term only, on ``(term, day)``, and its other terms are checked in the
-article's own list, so a common word in many queries pairs nothing by itself.  A query
-that several signal days share is matched once and its matches are dealt to the days.
+Each article is cut to the terms that any query uses, one row each.  A query is then
+looked up by its rarest term only, on ``(term, day)``, so a common word in many queries
+pairs nothing by itself; for the pairs found, the weights of the other terms are fetched
+by article.  A query that several signal days share is matched once and its matches are
+dealt to the days.
 """
 
 from __future__ import annotations
@@ -61,21 +62,17 @@ def weighted_tokens(articles: DataFrame) -> DataFrame:
             .select("article_id", "day", "published_at", "tok.term", "tok.w"))
 
 
-def _article_hits(articles: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """Per article its ``hits`` (term, w): every occurrence of a term of ``vocabulary``."""
+def _term_weights(articles: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """(article_id, day, published_at, term, w): each article's terms of ``vocabulary`` with
+    the summed weight of their occurrences."""
     return (weighted_tokens(articles).join(vocabulary, "term", "left_semi")
-            .groupBy("article_id", "day", "published_at")
-            .agg(F.collect_list(F.struct("term", "w")).alias("hits")))
+            .groupBy("article_id", "day", "published_at", "term").agg(F.sum("w").alias("w")))
 
 
-def _terms_of(hits):
-    return F.array_distinct(F.transform(hits, lambda h: h["term"]))
-
-
-def _anchored(queries: DataFrame, hits: DataFrame) -> DataFrame:
-    """Queries with their rarest term in ``hits`` as ``anchor``; a query with a term that
+def _anchored(queries: DataFrame, index: DataFrame) -> DataFrame:
+    """Queries with their rarest term in ``index`` as ``anchor``; a query with a term that
     no article holds can match nothing and is left out."""
-    frequency = hits.select(F.explode(_terms_of("hits")).alias("term")).groupBy("term").agg(F.count("*").alias("n"))
+    frequency = index.groupBy("term").agg(F.count("*").alias("n"))
     return (queries.select("search_query", "terms").distinct()
             .select("search_query", "terms", F.explode("terms").alias("term"))
             .join(frequency, "term")
@@ -85,34 +82,41 @@ def _anchored(queries: DataFrame, hits: DataFrame) -> DataFrame:
             .select("search_query", "terms", F.col("rarest.term").alias("anchor")))
 
 
-def candidate_pairs(queries: DataFrame, hits: DataFrame, days_back: int = 7) -> DataFrame:
-    """Each article with each query whose rarest term it holds, in the query's days."""
+def candidate_pairs(queries: DataFrame, index: DataFrame, days_back: int = 7) -> DataFrame:
+    """Each article with each query whose rarest term it holds, in the query's days, and that
+    term's weight as ``w``."""
     wanted = (queries.select(*QUERY_KEY, F.explode(F.sequence(F.date_sub("as_of", days_back), "as_of")).alias("day"))
               .groupBy("search_query", "day").agg(F.collect_list("as_of").alias("as_ofs"))
-              .join(_anchored(queries, hits), "search_query"))
-    return hits.withColumn("anchor", F.explode(_terms_of("hits"))).join(wanted, ["anchor", "day"])
+              .join(_anchored(queries, index), "search_query").withColumnRenamed("anchor", "term"))
+    return index.join(wanted, ["term", "day"])
 
 
 def query_matches(queried: DataFrame, articles: DataFrame, days_back: int = 7,
                   lang: str = "en") -> DataFrame:
     """Per distinct (search_query, as_of): every matching article with its score.
 
-    score = sum over distinct query terms of 3 * title count + body count.  The articles
-    cut to query terms serve the term frequencies and the matching, so they are
-    checkpointed; the article texts are read once.
+    score = sum over distinct query terms of 3 * title count + body count.  The term weights
+    serve the term frequencies and both lookups, so they are checkpointed; the article texts
+    are read once.
     """
     state_dir(queried.sparkSession)
     q = query_terms(queried)
     vocabulary = q.select(F.explode("terms").alias("term")).distinct()
     vocabulary = broadcast_text(vocabulary, "term")
     dates = q.agg(F.date_sub(F.min("as_of"), days_back).alias("first"), F.max("as_of").alias("last")).first()
-    hits = _article_hits(candidate_articles(articles, dates["first"], dates["last"], lang), vocabulary).checkpoint()
-    pairs = candidate_pairs(q, hits, days_back)
-    matched = pairs.filter(F.size(F.array_except("terms", _terms_of("hits"))) == 0)
-    counted = F.filter("hits", lambda h: F.array_contains("terms", h["term"]))
-    score = F.aggregate(counted, F.lit(0).cast("bigint"), lambda total, h: total + h["w"])
-    return (matched.select("search_query", F.explode("as_ofs").alias("as_of"), "article_id",
-                           score.alias("score"), "published_at").select(*MATCH_COLUMNS))
+    index = _term_weights(candidate_articles(articles, dates["first"], dates["last"], lang), vocabulary).checkpoint()
+    pairs = candidate_pairs(q, index, days_back)
+    found = ["search_query", "as_ofs", "article_id", "published_at"]
+    single = pairs.filter(F.size("terms") == 1).select(*found, F.col("w").alias("score"))
+    others = (pairs.filter(F.size("terms") > 1)
+              .select(*found, F.size("terms").alias("n"), F.explode("terms").alias("term"))
+              .join(index.select("article_id", "term", "w"), ["article_id", "term"])
+              .groupBy("search_query", "article_id")
+              .agg(F.first("as_ofs").alias("as_ofs"), F.first("published_at").alias("published_at"),
+                   F.sum("w").alias("score"), F.count("*").alias("held"), F.first("n").alias("n"))
+              .filter("held = n").select(*found, "score"))
+    return single.union(others).select("search_query", F.explode("as_ofs").alias("as_of"), "article_id", "score",
+                                       "published_at").select(*MATCH_COLUMNS)
 
 
 def top_query_matches(matches: DataFrame, k: int = 5) -> DataFrame:

@@ -15,7 +15,7 @@ from signalscope.operators import selection as sel
 from signalscope.plans.selection import load_signals
 from signalscope.session import new_job_dir, state_dir
 from signalscope.sources.sinks import read_documents, replace_snapshots, write_documents
-from signalscope.sources.tables import read_table
+from signalscope.sources.tables import only_keys, read_table
 
 
 @dataclass
@@ -33,7 +33,7 @@ def selected_signals(spark: SparkSession, root: str, mode: str = "default",
     those workbooks."""
     rows, wb = load_signals(spark, root)
     if snapshots is not None:
-        rows = rows.join(snapshots.select("snapshot_id").distinct(), "snapshot_id", "left_semi")
+        rows = only_keys(rows, snapshots, "snapshot_id")
     return sel.selected_rows(rows, wb, mode=mode, limit=limit)
 
 

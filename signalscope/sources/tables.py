@@ -42,6 +42,17 @@ def broadcast_text(df: DataFrame, column: str, max_bytes: int = 32 << 20) -> Dat
     return F.broadcast(df) if size <= max_bytes else df
 
 
+def only_keys(df: DataFrame, keys: DataFrame, column: str, most_literals: int = 1000) -> DataFrame:
+    """Rows of ``df`` whose ``column`` is among ``keys``.
+
+    A few keys become literals, by which the scan skips files and row groups; more of them
+    are joined.
+    """
+    distinct = keys.select(column).distinct()
+    few = [r[0] for r in distinct.limit(most_literals + 1).collect()]
+    return df.filter(F.col(column).isin(few)) if len(few) <= most_literals else df.join(distinct, column, "left_semi")
+
+
 def stream_table(spark: SparkSession, root: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """The table ``{root}/{name}.parquet`` read as a stream of its files.

@@ -1,9 +1,9 @@
 """Streaming form of the scheduled job: every newly admitted workbook gets its report.
 
-Each micro-batch of mail is admitted as in the intake stream; the workbooks it
-admits are run through the daily report job, which writes their digests and
-reports and appends one ledger row each.  The ledger is keyed by a run id that
-depends only on the workbook, so a replayed batch or a restart adds no row.
+The intake stream hands over each admitted workbook in one batch only.  The batch's workbooks
+are run through the daily report job, which writes their digests and reports and appends one
+ledger row each.  Spark repeats a batch that a stop cut short, and the ledger is keyed by the
+workbook, so a replayed batch or a restart adds no row.
 """
 
 from __future__ import annotations
@@ -18,32 +18,23 @@ from signalscope.session import new_job_dir
 from signalscope.sources.sinks import read_if_exists
 from signalscope.sources.tables import stream_table
 from signalscope.streaming.common import run_available
-from signalscope.streaming.intake import admit_batch
+from signalscope.streaming.intake import admit_batch, new_attachments
 
 
-def report_batch(batch: DataFrame, root: str, state: str,
+def report_batch(batch: DataFrame, batch_id: int, root: str, state: str,
                  client_factory: Callable[[], object] | None = None) -> None:
-    """Admit the batch's mail, then report every admitted workbook without a ledger row
-    (so a workbook admitted just before a crash is reported after the restart)."""
-    spark = batch.sparkSession
-    admit_batch(batch, os.path.join(state, "intake"))
-    register = read_if_exists(spark, os.path.join(state, "intake", "landed"))
-    if register is None:
-        return
-    ledger = read_if_exists(spark, os.path.join(state, "run", "ledger"))
-    pending = register if ledger is None else register.join(
-        ledger.select("snapshot_id"), "snapshot_id", "left_anti")
-    if pending.isEmpty():
-        return
-    run_reports(spark, root, os.path.join(state, "run"), client_factory=client_factory,
-                snapshots=pending.select("snapshot_id"))
+    """Register one batch of new attachments and report each of their workbooks."""
+    new = admit_batch(batch, batch_id, os.path.join(state, "intake"))
+    if not new.isEmpty():
+        run_reports(batch.sparkSession, root, os.path.join(state, "run"), client_factory=client_factory,
+                    snapshots=new.select("snapshot_id"))
 
 
 def run_report_stream(spark: SparkSession, root: str, mailbox_stream: DataFrame, state: str,
                       client_factory: Callable[[], object] | None = None) -> DataFrame:
     """Process everything available; return the ledger rows written so far."""
-    run_available(mailbox_stream,
-                  lambda batch, _: report_batch(batch, root, state, client_factory),
+    run_available(new_attachments(mailbox_stream),
+                  lambda batch, n: report_batch(batch, n, root, state, client_factory),
                   os.path.join(state, "checkpoint"))
     stored = read_if_exists(spark, os.path.join(state, "run", "ledger"))
     if stored is None:

@@ -117,7 +117,7 @@ def test_parse_saved_digest(spark):
 def test_shuffle_path_equals_broadcast_path(spark, sf001, monkeypatch):
     ctx = jobs.news_context(spark, sf001)
     broadcast = news.query_matches(ctx.queried, ctx.articles)
-    monkeypatch.setattr(news, "MAX_BROADCAST_BYTES", -1)
+    monkeypatch.setattr(news, "broadcast_text", lambda df, column: df)
     shuffled = news.query_matches(ctx.queried, ctx.articles)
     assert spark_rows(broadcast) == spark_rows(shuffled)
 
@@ -148,7 +148,7 @@ def test_common_term_pairs_only_what_can_match(spark):
         "article_id bigint, title string, body string, lang string, published_at timestamp_ntz")
     queries = news.query_terms(queried)
     vocabulary = queries.selectExpr("explode(terms) AS term").distinct()
-    hits = news._article_hits(news.candidate_articles(arts, day - dt.timedelta(7), day), vocabulary)
-    assert news.candidate_pairs(queries, hits).count() == 50
+    index = news._term_weights(news.candidate_articles(arts, day - dt.timedelta(7), day), vocabulary)
+    assert news.candidate_pairs(queries, index).count() == 50
     assert {(r.search_query, r.article_id, r.score) for r in news.query_matches(queried, arts).collect()} == {
         (f"name{i} Holdings", i, 7) for i in range(50)}
