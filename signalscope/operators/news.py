@@ -91,6 +91,43 @@ def candidate_pairs(queries: DataFrame, index: DataFrame, days_back: int = 7) ->
     return index.join(wanted, ["term", "day"])
 
 
+def with_all_terms(pairs: DataFrame, index: DataFrame, keep: list[str]) -> DataFrame:
+    """The pairs (search_query, terms, article_id, w, ...) whose article holds all terms, with
+    ``score``, the summed weight of the terms, and the columns ``keep`` of the pairs."""
+    found = ["search_query", "article_id", *keep]
+    single = pairs.filter(F.size("terms") == 1).select(*found, F.col("w").alias("score"))
+    others = (pairs.filter(F.size("terms") > 1)
+              .select(*found, F.size("terms").alias("n"), F.explode("terms").alias("term"))
+              .join(index.select("article_id", "term", "w"), ["article_id", "term"])
+              .groupBy("search_query", "article_id")
+              .agg(*[F.first(c).alias(c) for c in keep], F.sum("w").alias("score"),
+                   (F.count("*") == F.first("n")).alias("complete"))
+              .filter("complete").select(*found, "score"))
+    return single.union(others)
+
+
+def article_counts(queries: DataFrame, articles: DataFrame) -> DataFrame:
+    """(search_query, articles): in how many English articles each query's terms all occur, on
+    any day; queries without terms or matches give no row.  Of articles with the same URL, the
+    one fetched first counts.
+
+    A query of one term takes that term's count; only the others are matched with articles.
+    """
+    state_dir(queries.sparkSession)
+    q = (queries.select("search_query").distinct()
+         .withColumn("terms", F.array_distinct(terms("search_query"))).filter(F.size("terms") > 0))
+    vocabulary = q.select(F.explode("terms").alias("term")).distinct()
+    english = articles.filter("lang = 'en'").withColumn("day", F.to_date("published_at"))
+    counted = earliest_per_url(articles).select("article_id")  # joined to terms, not to texts
+    index = (_term_weights(english, broadcast_text(vocabulary, "term"))
+             .join(counted, "article_id", "left_semi").checkpoint())
+    frequency = index.groupBy("term").agg(F.count("*").alias("articles"))
+    single = (q.filter(F.size("terms") == 1).select("search_query", F.col("terms")[0].alias("term"))
+              .join(frequency, "term").select("search_query", "articles"))
+    pairs = index.join(_anchored(q.filter(F.size("terms") > 1), index).withColumnRenamed("anchor", "term"), "term")
+    return single.union(with_all_terms(pairs, index, []).groupBy("search_query").agg(F.count("*").alias("articles")))
+
+
 def query_matches(queried: DataFrame, articles: DataFrame, days_back: int = 7,
                   lang: str = "en") -> DataFrame:
     """Per distinct (search_query, as_of): every matching article with its score.
@@ -105,18 +142,9 @@ def query_matches(queried: DataFrame, articles: DataFrame, days_back: int = 7,
     vocabulary = broadcast_text(vocabulary, "term")
     dates = q.agg(F.date_sub(F.min("as_of"), days_back).alias("first"), F.max("as_of").alias("last")).first()
     index = _term_weights(candidate_articles(articles, dates["first"], dates["last"], lang), vocabulary).checkpoint()
-    pairs = candidate_pairs(q, index, days_back)
-    found = ["search_query", "as_ofs", "article_id", "published_at"]
-    single = pairs.filter(F.size("terms") == 1).select(*found, F.col("w").alias("score"))
-    others = (pairs.filter(F.size("terms") > 1)
-              .select(*found, F.size("terms").alias("n"), F.explode("terms").alias("term"))
-              .join(index.select("article_id", "term", "w"), ["article_id", "term"])
-              .groupBy("search_query", "article_id")
-              .agg(F.first("as_ofs").alias("as_ofs"), F.first("published_at").alias("published_at"),
-                   F.sum("w").alias("score"), F.count("*").alias("held"), F.first("n").alias("n"))
-              .filter("held = n").select(*found, "score"))
-    return single.union(others).select("search_query", F.explode("as_ofs").alias("as_of"), "article_id", "score",
-                                       "published_at").select(*MATCH_COLUMNS)
+    matched = with_all_terms(candidate_pairs(q, index, days_back), index, ["as_ofs", "published_at"])
+    return matched.select("search_query", F.explode("as_ofs").alias("as_of"), "article_id", "score",
+                          "published_at").select(*MATCH_COLUMNS)
 
 
 def top_query_matches(matches: DataFrame, k: int = 5) -> DataFrame:

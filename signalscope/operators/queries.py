@@ -111,3 +111,24 @@ def attach_queries(selected: DataFrame, lookup: DataFrame | None) -> DataFrame:
         "source": F.when(has_reply, F.lit("reply")).when(has_name, F.lit("name"))
                    .otherwise(F.lit("none")),
     }).drop("reply_query")
+
+
+def brand_names(companies: DataFrame, parsed: DataFrame) -> DataFrame:
+    """Each company with the search text that most replies give for its symbol.
+
+    ``parsed`` has the elements of all replies; a reply votes once for each text.  Symbols are
+    compared trimmed and in upper case, texts exactly; of equals, the smaller text by code
+    point wins.  A company without votes keeps its rule-based text (``source`` 'rule').
+    Returns company_id, search_query, source, votes, share and rule_query.
+    """
+    text, symbol = strip_ws("search_query"), F.upper(strip_ws("symbol"))
+    votes = (parsed.filter(F.col("search_query").rlike(r"[\p{L}\p{Nd}]"))
+             .select("reply_id", symbol.alias("key"), text.alias("text")).distinct()
+             .groupBy("key", "text").agg(F.count("*").alias("n")))
+    won = votes.groupBy("key").agg(F.min(F.struct((-F.col("n")).alias("less"), "text")).alias("best"), F.sum("n").alias("cast"))
+    listed = derived_queries(companies).withColumnRenamed("search_query", "rule_query").withColumn("key", symbol)
+    n, voted = -F.col("best.less"), F.col("best").isNotNull()
+    return listed.join(won, "key", "left").select(
+        "company_id", F.when(voted, F.col("best.text")).otherwise(F.col("rule_query")).alias("search_query"),
+        F.when(voted, "reply").otherwise("rule").alias("source"), F.coalesce(n, F.lit(0)).cast("bigint").alias("votes"),
+        (n / F.col("cast")).alias("share"), "rule_query")

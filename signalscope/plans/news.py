@@ -83,6 +83,18 @@ def derived_queries(spark: SparkSession, root: str) -> DataFrame:
     return qry.derived_queries(read_table(spark, root, "companies"))
 
 
+def brand_aliases(spark: SparkSession, root: str) -> DataFrame:
+    """Each listed company's brand name as model replies give it, and how many English articles
+    it finds, against those that the rule-based name finds."""
+    state_dir(spark)
+    names = qry.brand_names(read_table(spark, root, "companies"), qry.parse_query_replies(read_table(spark, root, "query_replies"))).checkpoint()
+    both = names.select("search_query").union(names.select("rule_query"))
+    counts = news.article_counts(both, read_table(spark, root, "articles")).checkpoint()
+    of_rule = counts.withColumnsRenamed({"search_query": "rule_query", "articles": "rule_articles"})
+    return (names.join(counts, "search_query", "left").join(of_rule, "rule_query", "left").fillna(0, ["articles", "rule_articles"])
+            .select("company_id", "search_query", "source", "votes", "share", "articles", "rule_articles"))
+
+
 def search_queries(spark: SparkSession, root: str) -> DataFrame:
     """A news search query for every selected signal row."""
     return queried_rows(spark, root).select("snapshot_id", "row_no", "pos", "symbol",
@@ -199,6 +211,38 @@ SELECT company_id, symbol, company_name,
 FROM s
 """
 
+BRAND_ALIASES_SQL = f"""
+WITH {VALID_REPLIES_CTE}, rule AS ({DERIVED_QUERIES_SQL}), ballots AS (
+  SELECT DISTINCT reply_id, upper(regexp_replace(symbol, '^[\\s\\x1c-\\x1f]+|[\\s\\x1c-\\x1f]+$', '', 'g')) AS key,
+         regexp_replace(search_query, '^[\\s\\x1c-\\x1f]+|[\\s\\x1c-\\x1f]+$', '', 'g') AS text
+  FROM parsed WHERE regexp_matches(search_query, '[\\p{{L}}\\p{{Nd}}]')
+), votes AS (SELECT key, text, count(*) AS n FROM ballots GROUP BY ALL
+), won AS (
+  SELECT key, text, n, sum(n) OVER (PARTITION BY key) AS total FROM votes
+  QUALIFY row_number() OVER (PARTITION BY key ORDER BY n DESC, text) = 1
+), named AS (
+  SELECT company_id, coalesce(text, r.search_query) AS search_query, r.search_query AS rule_query,
+         CASE WHEN text IS NULL THEN 'rule' ELSE 'reply' END AS source, coalesce(n, 0) AS votes, n / total AS share
+  FROM rule r LEFT JOIN won ON won.key = upper(regexp_replace(r.symbol, '^[\\s\\x1c-\\x1f]+|[\\s\\x1c-\\x1f]+$', '', 'g'))
+), one AS (
+  SELECT * FROM articles QUALIFY row_number() OVER (PARTITION BY url ORDER BY fetched_at, article_id) = 1
+), held AS (
+  SELECT DISTINCT article_id,
+         unnest(regexp_extract_all(lower(coalesce(title, '') || ' ' || coalesce(body, '')), '[\\p{{L}}\\p{{Nd}}]+')) AS term
+  FROM one WHERE lang = 'en'
+), wanted AS (
+  SELECT q, unnest(ts) AS term, len(ts) AS size FROM (
+    SELECT q, list_distinct(regexp_extract_all(lower(q), '[\\p{{L}}\\p{{Nd}}]+')) AS ts
+    FROM (SELECT search_query AS q FROM named UNION SELECT rule_query FROM named))
+), counts AS (
+  SELECT q, count(*) AS n FROM (
+    SELECT q, article_id FROM wanted JOIN held USING (term) GROUP BY q, article_id, size HAVING count(*) = size)
+  GROUP BY q
+)
+SELECT company_id, search_query, source, votes, share, coalesce(a.n, 0) AS articles, coalesce(b.n, 0) AS rule_articles
+FROM named LEFT JOIN counts a ON a.q = search_query LEFT JOIN counts b ON b.q = rule_query
+"""
+
 # SQL block: the default selection with each row's search query, as ``queried``.
 QUERIED_CTE = f"""
 {VALID_REPLIES_CTE}, d AS (

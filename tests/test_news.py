@@ -21,6 +21,7 @@ from signalscope.plans import news as jobs
     (jobs.top_articles, jobs.TOP_ARTICLES_SQL),
     (jobs.news_status, jobs.NEWS_STATUS_SQL),
     (jobs.news_coverage, jobs.NEWS_COVERAGE_SQL),
+    (jobs.brand_aliases, jobs.BRAND_ALIASES_SQL),
 ])
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_against_sql(spark, job, sql, scale):
@@ -38,6 +39,16 @@ def test_derive_query_examples(spark):
                    "Foo", "Bar", "Baz", "Qux", "ÉCOLE"]
 
 
+def test_brand_names_are_voted_for(spark):
+    companies = spark.createDataFrame([(1, " abc", "Alphabet Inc."), (2, "XY", "Xylo plc"), (3, "Z", None)],
+                                      "company_id bigint, symbol string, company_name string")
+    votes = [(1, "ABC", "Google"), (1, "abc ", " Google "), (2, "ABC", "google"), (3, "ABC", "google"), (4, "ABC", "Google"),
+             (5, "ABC", "..."), (5, "ABC", None), (6, "Z", "Zed")]
+    parsed = spark.createDataFrame(votes, "reply_id bigint, symbol string, search_query string")
+    got = sorted(tuple(r) for r in qry.brand_names(companies, parsed).collect())
+    assert got == [(1, "Google", "reply", 2, 0.5, "Alphabet"), (2, "Xylo", "rule", 0, None, "Xylo"), (3, "Zed", "reply", 1, 1.0, None)]
+
+
 def test_reply_validation(spark):
     # made-up model replies: fenced, prose, lone object, wrong key, empty array
     replies = [
