@@ -119,6 +119,19 @@ def test_workbook_rows_of_untidy_sheets(spark):
     assert got[("cut", None)].error and got[("null", None)].error
 
 
+def test_values_beyond_their_column_are_null(spark):
+    head = ["Symbol", "Reversal Date", "HR1 Value", "Remaining Days"]
+    far = xlsx_bytes([head, ["AA", 99999999999, 1e300, 99999999999], ["BB", -1, 2, -3]])
+    buf = io.BytesIO()
+    with zipfile.ZipFile(io.BytesIO(far)) as old, zipfile.ZipFile(buf, "w") as new:
+        for name in old.namelist():
+            new.writestr(name, old.read(name).replace(b'<row r="2">', b'<row r="99999999999">'))
+    files = spark.createDataFrame([("far", far), ("row", buf.getvalue())], "path string, content binary")
+    got = sorted((r.path, r.symbol, r.reversal_date, r.hr1_value, r.remaining_days, r.error is None)
+                 for r in workbooks.workbook_rows(files).collect() if r.symbol or r.error)
+    assert got == [("far", "AA", None, 1e300, None, True), ("far", "BB", None, 2.0, -3, True), ("row", None, None, None, None, False)]
+
+
 def test_mime_attachments(spark):
     def message(mid, attachments):
         # made-up mail with spreadsheet attachments
