@@ -17,7 +17,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from signalscope.llm.shared import ascii_lower, slices, utf8
@@ -95,15 +95,24 @@ def ngram_features(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.
         yield first, last, features, lettered
 
 
-def sample_by_class(df: DataFrame, label: str, per_class: int) -> DataFrame:
-    """About ``per_class`` rows of each class (all of a smaller one), by a hash of the
-    text, so the choice does not depend on how the table is stored."""
-    sizes = {r[label]: r["count"] for r in df.groupBy(label).count().collect()}
+def text_hash() -> Column:
+    """What decides whether a text is drawn: the same wherever it is stored."""
+    return F.xxhash64("text", F.lit(11))
+
+
+def drawn(hashes: DataFrame, label: str, per_class: int) -> Column:
+    """Whether a row with columns ``hash`` and ``label`` is in a sample of about ``per_class``
+    of the distinct ``hashes`` of each class (all of a smaller one)."""
     share = F.lit(0.0)
-    for value, count in sizes.items():
+    for value, count in hashes.select("hash", label).distinct().groupBy(label).count().collect():
         share = F.when(F.col(label) == F.lit(value), min(1.0, per_class / count)).otherwise(share)
-    drawn = F.pmod(F.xxhash64("text", F.lit(11)), F.lit(1 << 20)) < share * (1 << 20)
-    return df.where(drawn)
+    return F.pmod("hash", F.lit(1 << 20)) < share * (1 << 20)
+
+
+def sample_by_class(df: DataFrame, label: str, per_class: int) -> DataFrame:
+    """About ``per_class`` different texts of each class; copies of a text count once."""
+    hashed = df.withColumn("hash", text_hash())
+    return hashed.where(drawn(hashed, label, per_class)).dropDuplicates(["hash", label]).drop("hash")
 
 
 def fit(labelled: DataFrame, per_language: int = 800, steps: int = 150) -> LanguageModel:
@@ -150,12 +159,13 @@ def fit(labelled: DataFrame, per_language: int = 800, steps: int = 150) -> Langu
 def identify(docs: DataFrame, model: LanguageModel, keep: list[str]) -> DataFrame:
     """The columns ``keep`` of ``docs`` with lang_pred, score (0 to 1) and ambiguous."""
     fields = [docs.schema[c] for c in keep]
-    source = docs.select(*[F.col(c) for c in keep], F.col("text").alias("_text"))
+    sent = keep if "text" in keep else [*keep, "text"]  # a kept text travels once
+    text = sent.index("text")
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = np.array([*model.languages, UNDETERMINED], object)
         for batch in batches:
-            for first, last, features, lettered in ngram_features(batch.column(len(keep))):
+            for first, last, features, lettered in ngram_features(batch.column(text)):
                 best, score = model.decode(features)
                 best, score = np.where(lettered, best, len(model.languages)), np.where(lettered, score, 0.0)
                 yield pa.RecordBatch.from_arrays(
@@ -164,4 +174,4 @@ def identify(docs: DataFrame, model: LanguageModel, keep: list[str]) -> DataFram
                     [*keep, "lang_pred", "score", "ambiguous"])
 
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in fields)
-    return source.mapInArrow(predict, f"{schema}, lang_pred string, score double, ambiguous boolean")
+    return docs.select(*sent).mapInArrow(predict, f"{schema}, lang_pred string, score double, ambiguous boolean")

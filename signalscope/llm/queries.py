@@ -30,8 +30,8 @@ def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
     docs = read_table(spark, root, "documents")
     taught = docs.where(fold(5) != 0)
     languages = language_id.fit(taught.select("text", "lang"), per_language=400)
-    labels = read_table(spark, root, "labels").where(fold(5) != 0).select("doc_id", "toxic")
-    model = toxicity.fit(taught.select("doc_id", "text").join(labels, "doc_id"), languages)
+    labels = read_table(spark, root, "labels")
+    model = toxicity.fit(toxicity.labelled_texts(taught, labels), languages)
     return toxicity.score(docs, model).select("doc_id", (fold(5) == 0).alias("held_out"), "score", "predicted")
 
 
