@@ -3,10 +3,9 @@
 A workbook (``snapshot_id``) is one spreadsheet, so its distinct rows are bounded by
 the sheet format's row limit (1,048,576 rows).  That bound is what makes
 per-snapshot windows safe.  Repeated loads are not bounded (a workbook may have been
-loaded any number of times), so copies are removed first, keyed by
-``(snapshot_id, row_no)`` with a map-side partial aggregate, before the rows are
-clustered by snapshot; the newest-date test, ranks and top-k limits then share that
-one clustering.
+loaded any number of times), so copies are removed first, keyed by the whole row with a
+map-side partial aggregate, before the rows are clustered by snapshot; ranks and top-k
+limits then share that one clustering.
 """
 
 from __future__ import annotations
@@ -14,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from signalscope.sources.tables import broadcast_text
+
 SIGNAL_COLUMNS = [
     "snapshot_id", "row_no", "symbol", "company_name", "reversal_date", "direction",
     "reversal_price", "hr1_value", "last_close_price", "expected_magnitude_pct",
@@ -47,10 +48,6 @@ def _by_row():
     return Window.partitionBy("snapshot_id").orderBy("row_no")
 
 
-def _whole_snapshot():
-    return _by_row().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-
-
 def nan_to_null(col):
     """A double column with NaN turned into null (NaN sorts above every number)."""
     c = F.col(col) if isinstance(col, str) else col
@@ -86,19 +83,12 @@ def distinct_signals(signal_rows: DataFrame) -> DataFrame:
     return signal_rows.select(*SIGNAL_COLUMNS).distinct()
 
 
-def with_snapshot_context(rows: DataFrame, workbooks: DataFrame) -> DataFrame:
-    """Add ``max_date``, ``as_of``, ``feed`` and the ``has_*`` header flags.
-
-    ``rows`` must be distinct signal rows.  A snapshot missing from ``workbooks`` is
-    treated as having every header.
-    """
-    flags = header_flags(workbooks)
-    flag_names = [c for c in flags.columns if c.startswith("has_")]
-    joined = (rows
-              .withColumn("max_date", F.max("reversal_date").over(_whole_snapshot()))
-              .withColumn("as_of", F.to_date("max_date"))
-              .join(flags, "snapshot_id", "left"))
-    return joined.withColumns({c: F.coalesce(c, F.lit(True)) for c in flag_names})
+def newest_dates(signal_rows: DataFrame, workbooks: DataFrame) -> DataFrame:
+    """One row per workbook: snapshot_id, its newest reversal timestamp as ``max_date``, and
+    whether its sheet has a date column (``dated``, true for a workbook that is not listed)."""
+    dated = header_flags(workbooks).select("snapshot_id", F.col("has_date").alias("dated"))
+    return (signal_rows.groupBy("snapshot_id").agg(F.max("reversal_date").alias("max_date"))
+            .join(dated, "snapshot_id", "left").withColumn("dated", F.coalesce("dated", F.lit(True))))
 
 
 def latest_rows(signal_rows: DataFrame, workbooks: DataFrame) -> DataFrame:
@@ -106,11 +96,19 @@ def latest_rows(signal_rows: DataFrame, workbooks: DataFrame) -> DataFrame:
 
     Whole timestamps are compared; null dates never match, so a snapshot whose dates
     are all null keeps nothing, while a sheet without a 'Reversal Date' header keeps
-    every row.  Extra columns: ``max_date``, ``as_of``, ``has_date``,
-    ``has_magnitude``, ``feed``.
+    every row.  Extra columns: ``max_date``, ``as_of``, ``feed`` and the ``has_*`` header
+    flags, true for a snapshot missing from ``workbooks``.
+
+    The newest dates are found first and, when they fit, sent to where the rows are read, so
+    only rows that stay are shuffled and compared for copies.
     """
-    rows = with_snapshot_context(distinct_signals(signal_rows), workbooks)
-    return rows.filter((F.col("reversal_date") == F.col("max_date")) | ~F.col("has_date"))
+    newest = broadcast_text(newest_dates(signal_rows, workbooks), "snapshot_id")
+    rows = (signal_rows.select(*SIGNAL_COLUMNS).join(newest, "snapshot_id")
+            .filter((F.col("reversal_date") == F.col("max_date")) | ~F.col("dated"))
+            .drop("dated").distinct())
+    flags = header_flags(workbooks)
+    return (rows.join(flags, "snapshot_id", "left").withColumn("as_of", F.to_date("max_date"))
+            .withColumns({c: F.coalesce(c, F.lit(True)) for c in flags.columns if c.startswith("has_")}))
 
 
 def latest_signals(signal_rows: DataFrame, workbooks: DataFrame) -> DataFrame:
