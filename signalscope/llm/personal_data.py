@@ -20,13 +20,14 @@ kinds may.  Repeated rows get the same spans, and count once as evidence.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from signalscope.llm.shared import row_key, staged
 
 KINDS = ("email", "ip", "card", "phone")
 ROUNDS = 3
+BLOCK = 64
 TRUST, SUPPORT = 0.9, 5
 
 # Possessive quantifiers and lookbehinds keep the search linear; they match the same text
@@ -70,24 +71,42 @@ def of_kind(spans: Column | str, kind: str) -> Column:
     return F.filter(spans, lambda s: s["kind"] == kind)
 
 
+def running_sums(values: Column) -> Column:
+    """The sum of an array's values up to each one.
+
+    Sums are first taken within blocks, so that no value makes a step copy the whole array.
+    """
+    none = F.array().cast("array<int>")
+    last = lambda sums: F.coalesce(F.try_element_at(sums, F.lit(-1)), F.lit(0))
+    extend = lambda sums, x: F.concat(sums, F.array(last(sums) + x))
+
+    def within(own: Column) -> Column:
+        blocks = F.when(F.size(own) > 0, F.sequence(F.lit(0), F.floor((F.size(own) - 1) / BLOCK).cast("int"))).otherwise(none)
+        return F.transform(blocks, lambda b: F.aggregate(
+            F.slice(own, b * BLOCK + 1, F.lit(BLOCK)), none, extend))
+
+    def shifted(sums: Column) -> Column:
+        ends = F.aggregate(F.transform(sums, last), none, extend)
+        return F.flatten(F.zip_with(sums, ends, lambda own, end: F.transform(own, lambda x: x + end - last(own))))
+
+    # One-element arrays make variables of what is used more than once.
+    return F.flatten(F.transform(F.transform(F.array(values), within), shifted))
+
+
 def _found(text: Column, kind: str, form: str) -> Column:
     """All matches of ``form`` with their place and the word before them.
 
     The text between matches, from splitting at them, gives the places.
     """
-    pieces = F.zip_with(F.regexp_extract_all(text, F.lit(form), F.lit(0)), F.split(text, form, -1), lambda value, gap: F.struct(
-        value.alias("value"), F.length(gap).alias("gap"),
-        F.lower(F.regexp_extract(F.right(gap, F.lit(60)), r"(\S+)\s*$", 1)).alias("before")))
+    pieces = F.filter(F.zip_with(F.regexp_extract_all(text, F.lit(form), F.lit(0)), F.split(text, form, -1), lambda value, gap: F.struct(
+        value.alias("value"), (F.length(gap) + F.length(value)).alias("length"),
+        F.lower(F.regexp_extract(F.right(gap, F.lit(60)), r"(\S+)\s*$", 1)).alias("before"))), lambda p: p["value"].isNotNull())
 
-    def extend(state: Column, piece: Column) -> Column:
-        start = state["at"] + piece["gap"]
-        end = start + F.length(piece["value"])
-        span = F.struct(F.lit(kind).alias("kind"), start.alias("start"), end.alias("end"),
-                        piece["value"].alias("value"), piece["before"].alias("before"))
-        return F.struct(end.alias("at"), F.concat(state["out"], F.array(span)).cast(f"array<{_SPAN}>").alias("out"))
+    def placed(own: Column) -> Column:
+        return F.zip_with(own, running_sums(F.transform(own, lambda p: p["length"])), lambda p, end: F.struct(
+            F.lit(kind).alias("kind"), (end - F.length(p["value"])).alias("start"), end.alias("end"), p["value"].alias("value"), p["before"].alias("before")))
 
-    begin = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{_SPAN}>").alias("out"))
-    return F.aggregate(F.filter(pieces, lambda p: p["value"].isNotNull()), begin, extend, lambda state: state["out"])
+    return F.flatten(F.transform(F.array(pieces), placed)).cast(f"array<{_SPAN}>")
 
 
 def identifiers(text: Column) -> Column:
@@ -133,6 +152,19 @@ def trusted_contexts(spark: SparkSession, edges: DataFrame) -> DataFrame:
     return learned.select("before", F.col("guess").alias("kind"))
 
 
+def uncovered(found: DataFrame) -> DataFrame:
+    """(_row, start, end, value, before) of the ``words`` that share no place with a ``base``
+    span, found by going through each text's spans in order from either end."""
+    spans = found.where("size(words) > 0").select("_row", F.explode(F.concat(
+        F.transform("base", lambda s: F.struct(s.alias("s"), F.lit(True).alias("base"))), F.transform("words", lambda s: F.struct(s.alias("s"), F.lit(False).alias("base"))))).alias("x"))
+    spans = spans.select("_row", "x.base", "x.s.start", "x.s.end", "x.s.value", "x.s.before")
+    text = Window.partitionBy("_row")
+    reach = F.max(F.when(F.col("base"), F.col("end"))).over(text.orderBy("start"))
+    following = F.min(F.when(F.col("base"), F.col("start"))).over(text.orderBy(F.desc("start")))
+    free = (F.coalesce(reach, F.lit(0)) <= F.col("start")) & (following.isNull() | (following >= F.col("end")))
+    return spans.withColumn("free", free).where("free and not base").drop("base", "free")
+
+
 def personal_data(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """``docs`` with ``base`` (spans that their form gives away) and ``spans`` (all), each
     an array of (kind, start, end) sorted by kind as listed and place."""
@@ -143,9 +175,7 @@ def personal_data(spark: SparkSession, docs: DataFrame) -> DataFrame:
     words = F.when(F.col("t").rlike(_WORD), _found(F.col("t"), "", _WORD)).otherwise(none)
     found = staged(spark, seeds.select("_row", identifiers(F.col("t")).alias("base"), words.alias("words"))
                    .where("size(base) + size(words) > 0").dropDuplicates(["_row"]), "identifiers")
-    rest = found.select("_row", "base", F.filter("words", lambda w: ~F.exists(
-        F.col("base"), lambda b: (b["start"] < w["end"]) & (w["start"] < b["end"]))).alias("words"))
-    loose = rest.select("_row", F.explode("words").alias("w")).select("_row", "w.*").drop("kind")
+    loose = uncovered(found)
     edges = (found.select(F.explode("base").alias("b")).select("b.before", "b.value", "b.kind")
              .union(loose.select("before", "value", F.lit(None).cast("string"))))
     contexts = trusted_contexts(spark, edges)
