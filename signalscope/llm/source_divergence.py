@@ -30,7 +30,7 @@ LEAST_DOCUMENTS = 10
 TOP = 10
 SHARES = 1_000_000_000
 SLICE_BYTES = 4 << 20
-MATRIX_CELLS = 1 << 22
+MATRIX_CELLS = 1 << 18
 
 _LETTER = np.zeros(256, bool)
 _LETTER[65:91] = _LETTER[97:123] = _LETTER[128:] = True
@@ -157,7 +157,7 @@ def divergence(spark: SparkSession, docs: DataFrame) -> DataFrame:
     groups = (counts.where("term is null").select("lang", "source").join(per_source, ["lang", "source"], "left")
               .join(per_lang, "lang", "left").fillna(zero)
               .withColumn("sources", F.count("*").over(Window.partitionBy("lang")))
-              .withColumn("shards", F.expr(f"1 + terms * sources div {MATRIX_CELLS}")))
+              .withColumn("shards", F.expr(f"1 + terms * sources div greatest({MATRIX_CELLS}, sources * sources)")))
     groups = staged(spark, groups, "groups")
 
     shares = kept.join(groups, ["lang", "source"]).select(
