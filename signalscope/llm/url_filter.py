@@ -16,8 +16,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-FOLDERS = 2  # leading path folders that an entry can name
-
 
 def host_and_path(url: Column) -> tuple[Column, Column]:
     """Lower-case host without port or leading ``www.``, and the path without query."""
@@ -26,14 +24,20 @@ def host_and_path(url: Column) -> tuple[Column, Column]:
     return F.regexp_replace(host, r"^www\.|\.$", ""), path
 
 
-def targets(url: Column) -> Column:
-    """Every target that can cover a URL, the most specific one first."""
+def depth_of(entries: DataFrame) -> int:
+    """The most path folders that an entry names."""
+    return entries.agg(F.max(F.size(F.split("target", "/")) - 1)).first()[0] or 0
+
+
+def targets(url: Column, most: int) -> Column:
+    """Every target that can cover a URL, the most specific one first; entries name up to
+    ``most`` path folders."""
     host, path = host_and_path(url)
     labels = F.split(host, r"\.")
     folders = F.filter(F.split(path, "/"), lambda f: f != "")
     hosts = F.transform(F.sequence(F.lit(1), F.greatest(F.size(labels) - 1, F.lit(1))),
                         lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
-    depth = F.sequence(F.least(F.size(folders), F.lit(FOLDERS)), F.lit(0), F.lit(-1))
+    depth = F.sequence(F.least(F.size(folders), F.lit(most)), F.lit(0), F.lit(-1))
     return F.when(host != "", F.flatten(F.transform(hosts, lambda h: F.transform(
         depth, lambda d: F.concat_ws("/", h, F.when(d > 0, F.array_join(F.slice(folders, F.lit(1), d), "/")))))))
 
@@ -53,8 +57,9 @@ def decide(captures: DataFrame, entries: DataFrame) -> DataFrame:
     Captures are joined by target, so a host with very many of them is only a large join
     partition, which Spark splits; their own columns stay out of that join.
     """
+    most = depth_of(entries)
     captures = captures.withColumn("_row", F.xxhash64("page_id", "url", F.col("fetched_at").cast("string")))
-    keyed = (captures.where("fetched_at is not null").select("_row", "fetched_at", F.posexplode(targets(F.col("url"))).alias("rank", "target")))
+    keyed = (captures.where("fetched_at is not null").select("_row", "fetched_at", F.posexplode(targets(F.col("url"), most)).alias("rank", "target")))
     active = (keyed.join(intervals(entries), "target")
               .where("since <= fetched_at and (until is null or fetched_at < until)"))
     first = active.groupBy("_row").agg(F.min(F.struct("rank", "action", "target", "since")).alias("_first"))
