@@ -27,6 +27,31 @@ def test_labelled_texts_are_looked_up_by_id(documents, spark):
     assert found == {0: 1, 1: 100}
 
 
+def test_every_labelled_text_teaches(documents, spark):
+    docs = documents([prose(4, i) for i in range(6000)])
+    labels = docs.selectExpr("doc_id", "1 as quality", "cast(doc_id % 10 = 0 as int) as toxic")
+    assert Counter(r.toxic for r in toxicity.labelled_texts(docs, labels).collect()) == {0: 5400, 1: 600}
+
+
+def test_tasks_learn_together(documents, monkeypatch):
+    monkeypatch.setattr(toxicity, "PER_TASK", 150)
+    # made-up insults
+    docs = documents([prose(30, i) + (" grobble snarfit" if i % 2 else "") for i in range(900)]).repartition(6)
+    languages = language_id.fit_averages(docs.select("text", "lang"))
+    model = toxicity.fit(docs.selectExpr("text", "cast(doc_id % 2 as int) as toxic"), languages)
+    tried = documents([prose(30, 5000), prose(30, 5001) + " grobble snarfit"])
+    assert {r.doc_id: r.predicted for r in toxicity.score(tried, model).collect()} == {0: 0, 1: 1}
+
+
+def test_languages_are_learned_from_averages(documents):
+    letters = {0: "aeioustrnl", 1: "bdfghkmpqu", 2: "vwxyzcjoae"}
+    docs = documents([prose(20, i, letters[i % 3]) for i in range(300)] + ODD, {i: f"l{i % 3}" for i in range(300)})
+    model = language_id.fit_averages(docs.where("doc_id < 300").select("text", "lang"), per_language=5)
+    tried = documents([prose(20, 1000 + i, letters[i]) for i in range(3)])
+    assert {r.doc_id: r.lang_pred for r in language_id.identify(tried, model, ["doc_id"]).collect()} == {0: "l0", 1: "l1", 2: "l2"}
+    assert language_id.fit_averages(docs.limit(0).select("text", "lang")).languages == ["und"]
+
+
 def test_entries_name_any_number_of_folders(spark):
     entries = spark.sql("""select * from values ('a.example/b/c/d/e', 'block', timestamp_ntz'2024-01-01'),
         ('a.example/b', 'allow', timestamp_ntz'2024-01-01') as t(target, action, since)""")
