@@ -57,3 +57,15 @@ def test_workbook_without_rows_is_reported(spark, sf0001, tmp_path):
     assert "No data available." in texts["no rows"] and texts["no rows"].count("None found.") == 5
     for text in texts.values():
         assert all(title in text for _, title, _, _ in reports.ANALYSIS_SECTIONS)
+
+
+def test_a_first_archive_is_written_day_by_day(spark, tmp_path):
+    path = str(tmp_path / "documents")
+    docs = spark.range(200).selectExpr("'report' as kind", "cast(id as string) as text", "concat('s', id) as snapshot_id",
+                                       "date_add(date'2024-01-01', cast(id % 40 as int)) as as_of")
+    write_documents(docs, path)
+    tasks = spark.read.parquet(path).selectExpr("as_of", "regexp_extract(input_file_name(), 'part-([0-9]+)', 1) as task")
+    assert tasks.distinct().count() <= 40 + tasks.select("task").distinct().count()
+    write_documents(docs, path)
+    assert sorted(map(tuple, read_documents(spark, path).select("snapshot_id", "text").collect())) == sorted(
+        (f"s{i}", str(i)) for i in range(200))
