@@ -69,3 +69,13 @@ def test_a_first_archive_is_written_day_by_day(spark, tmp_path):
     write_documents(docs, path)
     assert sorted(map(tuple, read_documents(spark, path).select("snapshot_id", "text").collect())) == sorted(
         (f"s{i}", str(i)) for i in range(200))
+
+
+def test_a_first_archive_has_one_file_for_each_workbook(spark, tmp_path):
+    day, path = dt.date(2024, 1, 5), str(tmp_path / "documents")
+    rows = [("m/a: 50% é", "report", "r", day), ("m/a: 50% é", "digest", None, day), ("b", "report", "b", None)]
+    write_documents(spark.createDataFrame(rows, "snapshot_id string, kind string, text string, as_of date"), path)
+    files = sorted(p.name for p in (tmp_path / "documents").rglob("*") if p.is_file())
+    assert files == ["documents.parquet"] * 2
+    got = read_documents(spark, path).select("snapshot_id", "kind", "text", "as_of").collect()
+    assert set(map(tuple, got)) == set(rows) and len(got) == 3
