@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from signalscope.functions.readability import TOKEN, with_text_stats
 from signalscope.functions.stemming import content_words, porter_stem_udf
-from signalscope.functions.text import pieces, runs
+from signalscope.functions.text import phrases_found, pieces
 
 IDF_ONE_SIDED = 1.0 + math.log(1.5)
 
@@ -65,12 +65,10 @@ def keywords_found(text, keywords) -> F.Column:
     """How many keywords occur in the lower-cased text between word boundaries.
 
     A keyword stands between boundaries exactly where its words and the signs between, before
-    and behind them are neighbours in the text, so runs of these pieces are looked up in the
-    keywords.  The work grows with the text and with the number of different keyword lengths.
+    and behind them are neighbours in the text, so these pieces are looked up in the text's.
     """
-    n_pieces = F.transform(keywords, lambda k: F.size(F.regexp_extract_all(k, F.lit(r"(?U)\w+|\W+"), 0)))
-    found = F.array_intersect(keywords, runs(pieces(F.lower(text)), F.array_distinct(n_pieces), ""))
-    return F.coalesce(F.size(found), F.lit(0)).cast("int")
+    in_pieces = F.transform(keywords, lambda k: F.regexp_extract_all(k, F.lit(r"(?U)\w+|\W+"), 0))
+    return phrases_found(pieces(F.lower(text)), in_pieces)
 
 
 def keyword_coverage(reports: DataFrame, keywords: DataFrame) -> DataFrame:

@@ -104,3 +104,10 @@ def test_every_report_scored(spark, sf001):
     assert metrics.count() == n
     assert metrics.filter(F.col("cosine_relevance").isNull()).count() == 0
     assert metrics.filter((F.col("cosine_relevance") < 0) | (F.col("cosine_relevance") > 1.0000001)).count() == 0
+
+
+def test_keywords_of_many_lengths_are_found_in_a_long_text(spark):
+    words = [f"w{i}" for i in range(20_000)]
+    inside = [" ".join(words[i:i + i % 300 + 1]) for i in range(300)]
+    rows = spark.createDataFrame([(" ".join(words), [*inside, "w1 w3", "w19999 w0"]), (None, ["w1"])], "text string, keywords array<string>")
+    assert [r[0] for r in rows.select(mt.keywords_found("text", F.col("keywords"))).collect()] == [300, 0]
