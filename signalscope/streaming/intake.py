@@ -28,11 +28,12 @@ def new_attachments(mailbox_stream: DataFrame, tag: str = "DOW30") -> DataFrame:
     return mail.extract_attachments(mail.filter_mail(mailbox_stream, tag)).select(*REGISTER_COLUMNS)
 
 
-def admit_batch(batch: DataFrame, batch_id: int, state: str) -> DataFrame:
-    """Register one batch of ``new_attachments``; returns what is stored of it."""
+def admit_batch(batch: DataFrame, batch_id: int, state: str, spark: SparkSession | None = None) -> DataFrame:
+    """Register one batch of ``new_attachments``; returns what is stored of it, read by
+    ``spark`` (by default, the batch's own session)."""
     path = os.path.join(state, "landed", f"batch={batch_id}")
     batch.write.mode("overwrite").parquet(path)
-    return batch.sparkSession.read.schema(REGISTER_SCHEMA).parquet(path)
+    return (spark or batch.sparkSession).read.schema(REGISTER_SCHEMA).parquet(path)
 
 
 def admitted(spark: SparkSession, state: str) -> DataFrame:

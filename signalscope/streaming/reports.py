@@ -21,12 +21,16 @@ from signalscope.streaming.common import run_available
 from signalscope.streaming.intake import admit_batch, new_attachments
 
 
-def report_batch(batch: DataFrame, batch_id: int, root: str, state: str,
+def report_batch(spark: SparkSession, batch: DataFrame, batch_id: int, root: str, state: str,
                  client_factory: Callable[[], object] | None = None) -> None:
-    """Register one batch of new attachments and report each of their workbooks."""
-    new = admit_batch(batch, batch_id, os.path.join(state, "intake"))
+    """Register one batch of new attachments and report each of their workbooks.
+
+    The reports are made in ``spark``: a stream's own session plans without adaptive
+    execution, which the joins of the report job rely on.
+    """
+    new = admit_batch(batch, batch_id, os.path.join(state, "intake"), spark)
     if not new.isEmpty():
-        run_reports(batch.sparkSession, root, os.path.join(state, "run"), client_factory=client_factory,
+        run_reports(spark, root, os.path.join(state, "run"), client_factory=client_factory,
                     snapshots=new.select("snapshot_id"))
 
 
@@ -34,7 +38,7 @@ def run_report_stream(spark: SparkSession, root: str, mailbox_stream: DataFrame,
                       client_factory: Callable[[], object] | None = None) -> DataFrame:
     """Process everything available; return the ledger rows written so far."""
     run_available(new_attachments(mailbox_stream),
-                  lambda batch, n: report_batch(batch, n, root, state, client_factory),
+                  lambda batch, n: report_batch(spark, batch, n, root, state, client_factory),
                   os.path.join(state, "checkpoint"))
     stored = read_if_exists(spark, os.path.join(state, "run", "ledger"))
     if stored is None:

@@ -113,3 +113,14 @@ def test_report_stream_and_scheduled_job(spark, sf0001):
     assert spark_rows(first.drop("archived_as")) == spark_rows(second.drop("archived_as"))
     reported = {r.snapshot_id for r in first.filter("status = 'reported'").collect()}
     assert reported == {r.snapshot_id for r in ledger.collect()}
+
+
+def test_streamed_reports_are_planned_adaptively(spark, sf0001, monkeypatch):
+    adaptive = []
+    monkeypatch.setattr(rstream, "run_reports", lambda session, *args, **options: adaptive.append(
+        (session.conf.get("spark.sql.adaptive.enabled"), options["snapshots"].sparkSession is session)))
+    box = spark.read.parquet(f"{sf0001}/mailbox.parquet")
+    folder = tempfile.mkdtemp(prefix="mail-")
+    _release(_split(box, 1, folder), folder, 1)
+    rstream.run_report_stream(spark, sf0001, _stream(spark, folder, box.schema), tempfile.mkdtemp(prefix="rstream-"))
+    assert adaptive == [("true", True)]
