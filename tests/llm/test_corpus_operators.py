@@ -148,6 +148,14 @@ def test_repeated_passages_match_every_string(documents, spark):
         assert (found[i].n_removed, found[i].kept_sha256) == (gone.sum(), hashlib.sha256(kept).hexdigest()), i
 
 
+def test_texts_without_repeats_are_not_handed_to_python(spark):
+    # Made-up bytes that are no valid UTF-8: Python cannot decode them.
+    docs = spark.sql("SELECT 1L AS doc_id, CAST(X'61FF62' AS STRING) AS text")
+    found = repeated_text.remove_repeats(spark, docs).first()
+    assert (found.n_bytes, found.n_removed, found.n_spans, bytes(found.kept)) == (3, 0, 0, b"a\xffb")
+    assert found.kept_sha256 == hashlib.sha256(b"a\xffb").hexdigest()
+
+
 @pytest.mark.parametrize("size,values", [(1, 1), (40, 2), (300, 3), (500, 1), (800, 200)])
 def test_suffix_array_is_sorted(size, values):
     data = np.random.default_rng(size).integers(0, values, size).astype(np.uint8)
