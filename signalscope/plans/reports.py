@@ -275,7 +275,8 @@ def run_reports(spark: SparkSession, root: str, out_dir: str, mode: str = "defau
     days = snapshot_days(read_table(spark, root, "signal_rows"))
     wanted = (read_table(spark, root, "workbooks") if snapshots is None else snapshots).select("snapshot_id").distinct()
     if client_factory is None:
-        sections = analysis_sections(spark, root, ctx, wanted)
+        # Their blocks, their tables and their Markdown are each read from the sections.
+        sections = analysis_sections(spark, root, ctx, wanted).checkpoint()
     else:
         prompts = report_prompts(spark, root)
         answers = gen.generate_once(requests_for(ctx, prompts, primer), client_factory,

@@ -126,3 +126,20 @@ def test_daily_run_with_and_without_client(spark, sf0001):
     assert status2.filter("status = 'completed'").count() == status2.count()
     docs = spark.read.parquet(f"{out2}/documents").filter("kind = 'report'").first().text
     assert "Answer" in docs and "1 2" in docs
+
+
+def test_report_sections_are_computed_once(spark, sf0001, tmp_path, monkeypatch):
+    computed, sections_of = spark.sparkContext.accumulator(0), jobs.analysis_sections
+
+    def counted(*args):
+        def note(batches):
+            for batch in batches:
+                computed.add(batch.num_rows)
+                yield batch
+        sections = sections_of(*args)
+        return sections.mapInArrow(note, sections.schema)
+
+    monkeypatch.setattr(jobs, "analysis_sections", counted)
+    two = spark.read.parquet(f"{sf0001}/workbooks.parquet").select("snapshot_id").orderBy("snapshot_id").limit(2)
+    jobs.run_reports(spark, sf0001, str(tmp_path), snapshots=two)
+    assert computed.value == 2 * len(jobs.ANALYSIS_SECTIONS)
