@@ -51,6 +51,7 @@ def test_repaired_digests_match_a_plain_repair(spark, sf0001, tmp_path):
     # repairing the repaired digests changes nothing
     again = tmp_path / "again"
     shutil.copytree(sf0001, again, ignore=shutil.ignore_patterns("workbook_digests*", "documents*", "pages*", "lineitem*"))
+    again.chmod(0o755)  # the stored tables may be read-only, and the copy takes over their folder's mode
     (spark.createDataFrame([("p", s, saved[s][0], r.text) for s, r in found.items()],
                            "path string, snapshot_id string, saved_at timestamp_ntz, text string")
      .write.parquet(str(again / "workbook_digests.parquet")))
