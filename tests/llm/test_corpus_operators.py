@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+import time
 
 import numpy as np
 import pytest
@@ -12,6 +13,7 @@ import pytest
 import corpus_pipeline
 from signalscope.llm import (decontamination, language_id, license_notices, license_scan, near_dedup, personal_data, phrase_fingerprint,
                              piece_lattice, queries, repeated_text, toxicity, url_filter)
+from signalscope.llm.shared import RELEASE_SHUFFLES, staged
 from signalscope.llm.suffix_array import suffix_array
 
 from .conftest import ODD, SCHEMA, prose
@@ -156,6 +158,20 @@ def test_texts_without_repeats_are_not_handed_to_python(spark):
     assert found.kept_sha256 == hashlib.sha256(b"a\xffb").hexdigest()
 
 
+def test_staged_rows_leave_no_shuffle_files(spark):
+    def shuffle_files():
+        disk = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+        return {f for f in disk.getAllFiles().mkString("\n").split("\n") if "shuffle_" in f}
+
+    before, setting = shuffle_files(), spark.conf.get(RELEASE_SHUFFLES)
+    found = staged(spark, spark.range(1000).selectExpr("id % 7 AS k").groupBy("k").count(), "counts")
+    until = time.monotonic() + 10  # the files are removed in the background
+    while shuffle_files() - before and time.monotonic() < until:
+        time.sleep(0.1)
+    assert not shuffle_files() - before
+    assert found.count() == 7 and spark.conf.get(RELEASE_SHUFFLES) == setting
+
+
 @pytest.mark.parametrize("size,values", [(1, 1), (40, 2), (300, 3), (500, 1), (800, 200)])
 def test_suffix_array_is_sorted(size, values):
     data = np.random.default_rng(size).integers(0, values, size).astype(np.uint8)
